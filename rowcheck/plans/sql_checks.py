@@ -231,3 +231,102 @@ SELECT CASE WHEN NOT (m OR n OR q OR l) THEN 'valid' WHEN (m OR n OR q OR l) THE
                  CASE WHEN q THEN 'QUANTITY_SPIKE' END, CASE WHEN l THEN 'LATE_EVENT_TIME' END) AS violation_reasons,
        CAST(count(*) AS BIGINT) AS rows
 FROM f GROUP BY ALL"""
+
+GOLD_REFRESH_INCREMENTAL_SQL = GOLD_DAILY_SUMMARY_SQL
+STREAM_GOLD_DAILY_SUMMARY_SQL = GOLD_DAILY_SUMMARY_SQL
+STREAM_WORST_STORES_SQL = GOLD_WORST_STORES_SQL
+
+BRONZE_BATCH_LANDING_SQL = """SELECT event_time, store_id, sku, price, quantity, channel, payment_type, txn_id,
+       injected_issue, batch_id, timezone('UTC', ingest_ts) AS ingest_ts
+FROM pos_events"""
+
+NDJSON_EXPORT_SQL = """SELECT event_time, store_id, sku, price, quantity, channel, payment_type, txn_id, injected_issue
+FROM pos_events"""
+
+GOLD_PUBLISH_SQL = f"""WITH {_EVAL}
+SELECT 'gold_dq_daily_summary' AS table_name, CAST(count(DISTINCT coalesce(CAST(business_date AS VARCHAR), '~')) AS BIGINT) AS row_count,
+       CAST(count_if(dq_status = 'invalid') AS BIGINT) AS event_count FROM evaluated
+UNION ALL
+SELECT 'gold_dq_daily_by_rule', CAST(count(DISTINCT (coalesce(CAST(business_date AS VARCHAR), '~'), violation_reasons)) AS BIGINT),
+       CAST(count(*) AS BIGINT) FROM evaluated WHERE dq_status = 'invalid'
+UNION ALL
+SELECT 'gold_dq_worst_stores', CAST(count(DISTINCT coalesce(CAST(store_id AS VARCHAR), '~')) AS BIGINT),
+       CAST(count(*) AS BIGINT) FROM evaluated WHERE dq_status = 'invalid'
+UNION ALL
+SELECT 'gold_dq_worst_skus', CAST(count(DISTINCT CASE WHEN sku IS NULL THEN '~null' ELSE 'v' || sku END) AS BIGINT),
+       CAST(count(*) AS BIGINT) FROM evaluated WHERE dq_status = 'invalid'"""
+
+SUMMARY_EXPORT_SQL = f"""WITH r AS ({GOLD_DAILY_BY_RULE_SQL}), s AS ({GOLD_DAILY_SUMMARY_SQL})
+SELECT r.business_date, r.violation_reasons, r.violation_count, s.total_events, s.invalid_events, s.invalid_rate
+FROM r JOIN s ON r.business_date = s.business_date"""
+
+FAULT_DETECTION_SCORECARD_SQL = f"""WITH {_EVAL},
+long AS (
+  SELECT 'MISSING_REQUIRED_FIELDS' AS rule_code, coalesce(injected_issue IN ('MISSING_STORE_ID', 'NULL_SKU'), false) AS lab,
+         coalesce(rule_missing_required, false) AS flag FROM evaluated
+  UNION ALL SELECT 'NEGATIVE_PRICE', coalesce(injected_issue = 'NEGATIVE_PRICE', false), coalesce(rule_negative_price, false) FROM evaluated
+  UNION ALL SELECT 'QUANTITY_SPIKE', coalesce(injected_issue = 'QUANTITY_SPIKE', false), coalesce(rule_quantity_spike, false) FROM evaluated
+  UNION ALL SELECT 'LATE_EVENT_TIME', coalesce(injected_issue = 'LATE_EVENT_TIME', false), coalesce(rule_late_event, false) FROM evaluated
+),
+c AS (
+  SELECT rule_code, CAST(count_if(lab) AS BIGINT) AS labelled, CAST(count_if(flag) AS BIGINT) AS flagged,
+         CAST(count_if(lab AND flag) AS BIGINT) AS caught
+  FROM long GROUP BY rule_code
+)
+SELECT rule_code, labelled, flagged, caught,
+       CASE WHEN flagged > 0 THEN caught / flagged END AS precision,
+       CASE WHEN labelled > 0 THEN caught / labelled END AS recall
+FROM c"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_EVAL},
+grid AS (
+  SELECT 'QUANTITY_SPIKE' AS rule_code, CAST(t AS INTEGER) AS setting FROM range(50, 1201, 50) g(t)
+  UNION ALL SELECT 'LATE_EVENT_TIME', CAST(d AS INTEGER) FROM range(1, 11) g(d)
+),
+c AS (
+  SELECT g.rule_code, g.setting,
+    CAST(count_if(CASE WHEN g.rule_code = 'QUANTITY_SPIKE' THEN e.quantity >= g.setting
+                       ELSE e.event_ts < e.ingest_ts - g.setting * INTERVAL 1 DAY END) AS BIGINT) AS flagged,
+    CAST(count_if(e.injected_issue = g.rule_code) AS BIGINT) AS labelled,
+    CAST(count_if(e.injected_issue = g.rule_code AND CASE WHEN g.rule_code = 'QUANTITY_SPIKE' THEN e.quantity >= g.setting
+                       ELSE e.event_ts < e.ingest_ts - g.setting * INTERVAL 1 DAY END) AS BIGINT) AS caught
+  FROM grid g, evaluated e GROUP BY g.rule_code, g.setting
+)
+SELECT rule_code, setting, flagged, labelled, caught, CASE WHEN labelled > 0 THEN caught / labelled END AS recall FROM c"""
+
+_BLANK = r"^[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]*$"
+
+
+def _profile_branch(column: str, text: bool, floating: bool) -> str:
+    blanks = f"coalesce(count_if(regexp_matches({column}, '{_BLANK}')), 0)" if text else "0"
+    nans = f"count_if(isnan({column}))" if floating else "0"
+    return f"""SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS arrival_date, '{column}' AS column_name,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count_if({column} IS NULL) AS BIGINT) AS nulls,
+       CAST({blanks} AS BIGINT) AS blanks, CAST({nans} AS BIGINT) AS nan_values
+FROM pos_events GROUP BY 1"""
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_branch(c, c in {"event_time", "sku", "channel", "payment_type", "txn_id", "injected_issue"}, c == "price")
+    for c in ["event_time", "store_id", "sku", "price", "quantity", "channel", "payment_type", "txn_id", "injected_issue"]
+)
+
+REPEATED_ROWS_REPORT_SQL = """WITH g AS (
+  SELECT batch_id, count(*) AS copies FROM pos_events
+  GROUP BY event_time, store_id, sku, price, quantity, channel, payment_type, txn_id, injected_issue, id, batch_id,
+           ingest_ts
+), b AS (
+  SELECT batch_id, CAST(sum(copies) AS BIGINT) AS rows, CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+         CAST(count_if(copies > 1) AS BIGINT) AS groups
+  FROM g GROUP BY batch_id
+)
+SELECT * FROM b WHERE repeated_rows > 0"""
+
+UNLISTED_SKU_REPORT_SQL = r"""WITH u AS (
+  SELECT sku, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT store_id) AS BIGINT) AS stores,
+         timezone('UTC', min(ingest_ts)) AS first_ingest_ts
+  FROM pos_events WHERE sku IS NOT NULL AND sku NOT IN (SELECT sku FROM sku_catalog) GROUP BY sku
+)
+SELECT u.*, upper(regexp_replace(sku, '^[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+$', '', 'g'))
+       IN (SELECT sku FROM sku_catalog) AS listed_after_trim_upper
+FROM u"""
