@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # Accepted event-time layout: date, 'T' or space, time, optional 1-6 digit fraction, optional offset.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -30,7 +29,9 @@ def parse_instant(text: Column) -> Column:
     The layout test is a regular expression and the conversion a ``try_cast``,
     both JVM built-ins that stay inside whole-stage code generation.
     """
-    with_zone = F.when(text.rlike(OFFSET_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # Once the layout matched, an offset is present exactly when the text ends in 'Z' or in '+hh:mm'/'-hh:mm'.
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 

@@ -13,7 +13,7 @@ from rowcheck.operators import metrics
 from rowcheck.operators.metrics import rate, with_business_date
 from rowcheck.operators.rules import evaluate_events
 from rowcheck.plans.common import evaluated_bronze
-from rowcheck.sources.tables import new_work_dir, read_table, scratch_root, use_utc
+from rowcheck.sources.tables import new_work_dir, read_table, run_concurrently, scratch_root, use_utc
 
 GOLD_TABLES = ["gold_dq_daily_summary", "gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"]
 DAILY_SUMMARY_COLUMNS = [
@@ -70,14 +70,16 @@ def publish_gold(evaluated: DataFrame, gold_dir: str) -> dict[str, str]:
     """
     scratch_root(evaluated.sparkSession)
     rollup = gold_rollup(evaluated).checkpoint(eager=True)
-    paths = {}
-    for name, df in split_rollup(rollup).items():
-        path = os.path.join(gold_dir, name)
-        writer = df.write.mode("overwrite")
+    paths = {name: os.path.join(gold_dir, name) for name in GOLD_TABLES}
+
+    def write(name: str, df: DataFrame) -> None:
         if "business_date" in df.columns:
-            writer = writer.partitionBy("business_date")
-        writer.parquet(path)
-        paths[name] = path
+            # One file per date: Gold rows of a date are few, and the rewrite of a date touches one file.
+            df.repartition("business_date").write.mode("overwrite").partitionBy("business_date").parquet(paths[name])
+        else:
+            df.write.mode("overwrite").parquet(paths[name])
+
+    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in split_rollup(rollup).items()])
     return paths
 
 
@@ -111,7 +113,14 @@ SUMMARY_STORED_SCHEMA = (
 
 
 def write_daily_summary(summary: DataFrame, path: str, mode: str = "overwrite") -> None:
-    summary.select(*DAILY_SUMMARY_COLUMNS[1:], "business_date").write.mode(mode).partitionBy("business_date").parquet(path)
+    """Store a daily summary partitioned by business date, one file per date."""
+    (
+        summary.select(*DAILY_SUMMARY_COLUMNS[1:], "business_date")
+        .repartition("business_date")
+        .write.mode(mode)
+        .partitionBy("business_date")
+        .parquet(path)
+    )
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:

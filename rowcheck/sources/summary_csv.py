@@ -36,7 +36,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (exports are small daily files) and split into
     numbered lines, so that every line keeps its file and position.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")

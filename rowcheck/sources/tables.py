@@ -38,6 +38,21 @@ def write_path(df: DataFrame, path: str, mode: str = "overwrite", partition_by=N
     writer.save(path)
 
 
+def run_concurrently(tasks) -> list:
+    """Run independent Spark actions from parallel threads, so their jobs share the cluster.
+
+    Returns the results in order; the first failure is raised after all tasks ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for a job's working data: ``spark.checkpoint.dir``.
 
