@@ -51,22 +51,30 @@ def daily_summary(evaluated: DataFrame) -> DataFrame:
     )
 
 
-def invalid_only(evaluated: DataFrame) -> DataFrame:
-    return evaluated.filter(is_status(retail.INVALID))
+def invalid_counts(evaluated: DataFrame, keys: list, name: str) -> DataFrame:
+    """Invalid rows per key combination, for combinations that have any.
+
+    Counted as a conditional aggregate and filtered afterwards, rather than
+    filtering rows first: a row filter on the status would be pushed below
+    the evaluation and re-evaluate the time parsing inside the predicate,
+    while this way each row is evaluated once in the projection that feeds
+    the partial aggregate.
+    """
+    return (
+        evaluated.groupBy(*keys)
+        .agg(F.count_if(is_status(retail.INVALID)).alias(name))
+        .filter(F.col(name) > 0)
+    )
 
 
 def daily_by_rule(evaluated: DataFrame) -> DataFrame:
     """Invalid events per event date and exact reason combination."""
-    return (
-        with_business_date(invalid_only(evaluated))
-        .groupBy("business_date", "violation_reasons")
-        .agg(F.count(F.lit(1)).alias("violation_count"))
-    )
+    return invalid_counts(with_business_date(evaluated), ["business_date", "violation_reasons"], "violation_count")
 
 
 def invalid_by(evaluated: DataFrame, key: str) -> DataFrame:
     """Invalid events per value of ``key`` over all dates, NULL kept as a group."""
-    return invalid_only(evaluated).groupBy(key).agg(F.count(F.lit(1)).alias("invalid_events"))
+    return invalid_counts(evaluated, [key], "invalid_events")
 
 
 def worst_stores(evaluated: DataFrame) -> DataFrame:
@@ -79,21 +87,15 @@ def worst_skus(evaluated: DataFrame) -> DataFrame:
 
 def injected_vs_detected(evaluated: DataFrame) -> DataFrame:
     """Injected fault label against detected reasons, over the invalid rows, largest first."""
-    return (
-        invalid_only(evaluated)
-        .groupBy("injected_issue", "violation_reasons")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .orderBy(F.desc("cnt"), F.asc_nulls_last("injected_issue"), F.asc("violation_reasons"))
+    return invalid_counts(evaluated, ["injected_issue", "violation_reasons"], "cnt").orderBy(
+        F.desc("cnt"), F.asc_nulls_last("injected_issue"), F.asc("violation_reasons")
     )
 
 
 def reason_totals(evaluated: DataFrame) -> DataFrame:
     """Invalid rows per reason combination over all dates, largest first."""
-    return (
-        invalid_only(evaluated)
-        .groupBy("violation_reasons")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .orderBy(F.desc("total"), F.asc("violation_reasons"))
+    return invalid_counts(evaluated, ["violation_reasons"], "total").orderBy(
+        F.desc("total"), F.asc("violation_reasons")
     )
 
 
@@ -132,10 +134,11 @@ def rule_flag_counts(evaluated: DataFrame, codes: Sequence[str] = retail.REASON_
 
 def daily_reason_code_counts(evaluated: DataFrame) -> DataFrame:
     """Per event date and single rule code, invalid rows whose flag for that rule is true."""
+    invalid = is_status(retail.INVALID)
     per_day = (
-        with_business_date(invalid_only(evaluated))
+        with_business_date(evaluated)
         .groupBy("business_date")
-        .agg(*[F.count_if(F.col(retail.FLAG_OF_CODE[c])).alias(c) for c in retail.REASON_CODES])
+        .agg(*[F.count_if(invalid & F.col(retail.FLAG_OF_CODE[c])).alias(c) for c in retail.REASON_CODES])
     )
     structs = [
         F.struct(F.lit(c).alias("rule_code"), F.col(c).alias("failed_events")) for c in retail.REASON_CODES

@@ -109,13 +109,13 @@ def price_quantiles_by_sku(bronze: DataFrame) -> DataFrame:
 def ingest_lag_quantiles(parsed: DataFrame) -> DataFrame:
     """Per arrival date: rows with a time, approximate 50th/90th/99th lag percentiles and the exact maximum."""
     lag = (F.unix_micros(F.col("ingest_ts")) - F.unix_micros(F.col("event_ts"))).cast("double") / F.lit(1e6)
-    timed = parsed.filter(F.col("event_ts").isNotNull()).select(
-        utc_date(F.col("ingest_ts")).alias("arrival_date"), lag.alias("lag_seconds")
-    )
+    # Rows without a time have a NULL lag, which every aggregate below skips; dates with no
+    # timed row are dropped afterwards.
+    timed = parsed.select(utc_date(F.col("ingest_ts")).alias("arrival_date"), lag.alias("lag_seconds"))
     q = F.percentile_approx("lag_seconds", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return timed.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("rows"), q.alias("q"), F.max("lag_seconds").alias("max_lag_seconds")
-    ).select("arrival_date", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+        F.count("lag_seconds").alias("rows"), q.alias("q"), F.max("lag_seconds").alias("max_lag_seconds")
+    ).filter(F.col("rows") > 0).select("arrival_date", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
              F.col("q")[2].alias("p99"), "max_lag_seconds")
 
 

@@ -181,15 +181,29 @@ EXPORT_SCHEMA = (
 )
 
 
-def export_summary_csv(by_rule: DataFrame, summary: DataFrame, path: str) -> None:
+def export_summary_csv(evaluated: DataFrame, path: str) -> None:
     """Write per-day reason counts with the day's KPIs as CSV files with a header, replacing earlier output.
 
-    Reasons holding a comma are quoted by the CSV writer.
+    Both come from one aggregate per (date, reasons): reason counts are its
+    invalid rows, the day's KPIs its sums over the day, so Bronze is read
+    once (the two uses share the aggregate's shuffle). Reasons holding a
+    comma are quoted by the CSV writer.
     """
-    kpis = summary.filter(F.col("business_date").isNotNull()).select(
-        "business_date", "total_events", "invalid_events", "invalid_rate"
+    per_reason = (
+        with_business_date(evaluated)
+        .groupBy("business_date", "violation_reasons")
+        .agg(*metrics.status_counts())
+        .filter(F.col("business_date").isNotNull())
     )
-    rows = by_rule.filter(F.col("business_date").isNotNull()).join(kpis, "business_date")
+    kpis = (
+        per_reason.groupBy("business_date")
+        .agg(F.sum("total_events").alias("total_events"), F.sum("invalid_events").alias("invalid_events"))
+        .withColumn("invalid_rate", rate("invalid_events", "total_events"))
+    )
+    by_rule = per_reason.filter(F.col("invalid_events") > 0).select(
+        "business_date", "violation_reasons", F.col("invalid_events").alias("violation_count")
+    )
+    rows = by_rule.join(kpis, "business_date")
     rows.select(
         F.date_format("business_date", "yyyy-MM-dd").alias("business_date"),
         "violation_reasons", "violation_count", "total_events", "invalid_events", "invalid_rate",
@@ -200,5 +214,5 @@ def summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily reason counts with KPIs as CSV and read the files back."""
     evaluated = evaluated_bronze(spark, data_dir)
     path = os.path.join(new_work_dir(spark, "summary-export"), "exports")
-    export_summary_csv(metrics.daily_by_rule(evaluated), metrics.daily_summary(evaluated), path)
+    export_summary_csv(evaluated, path)
     return spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(path)
