@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = DEFAULT
     return spark.read.format(fmt).load(table_path(data_dir, name))
 
 
+def read_bronze_table(spark: SparkSession, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Bronze by catalog table name, or by storage path when ``table`` contains a path separator."""
+    if "/" in table or ":" in table:
+        return spark.read.format(fmt).load(table)
+    return spark.table(table)
+
+
 def read_path(spark: SparkSession, path: str, schema=None, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:

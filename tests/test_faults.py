@@ -60,3 +60,22 @@ def test_generated_batch_laws(spark, sf_small):
         flag = retail.FLAG_OF_CODE[code]
         assert rows.count() == rows.filter(F.col(flag)).count() == rows.filter(F.col("dq_status") == "invalid").count()
     assert evaluated.filter(F.col("injected_issue").isNull() & (F.col("dq_status") != "valid")).count() == 0
+
+
+def test_late_shift_range(spark):
+    rows = [(i, "2025-03-20 12:00:00", 100 + i % 5, "A", 1.0, 1, "in_store", "card", f"TXN-{1000000 + i}", None) for i in range(400)]
+    events = spark.createDataFrame(
+        rows,
+        "id int, event_time string, store_id int, sku string, price double, quantity int, channel string, "
+        "payment_type string, txn_id string, injected_issue string",
+    )
+    out = faults.inject_faults(events, 1.0, seed=11, late_shift_days=(2, 10))
+    late = out.filter(F.col("injected_issue") == "LATE_EVENT_TIME")
+    days = [
+        r["d"]
+        for r in late.select(
+            ((F.unix_timestamp(F.lit("2025-03-20 12:00:00")) - F.unix_timestamp("event_time")) / 86400).alias("d")
+        ).collect()
+    ]
+    assert days and all(2 <= d <= 10 and d == int(d) for d in days)
+    assert len(set(days)) > 1
