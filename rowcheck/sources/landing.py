@@ -69,3 +69,37 @@ def export_ndjson(events: DataFrame, path: str) -> None:
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
     """Read NDJSON event files under the fixed event schema, without inference."""
     return spark.read.schema(EVENT_SCHEMA).json(path)
+
+
+def init_bronze_with_generated(
+    spark: SparkSession, catalog: DataFrame, bronze_path: str, n: int = 500, bad_rate: float = 0.15, seed=None
+) -> None:
+    """Recreate Bronze from one generated, labelled batch (tagged with a batch id and landing time).
+
+    Without a ``seed`` each call draws a fresh one, so successive batches differ.
+    """
+    land_batch(_tagged_batch(spark, catalog, n, bad_rate, seed), bronze_path, first=True)
+
+
+def append_generated_batch(
+    spark: SparkSession, catalog: DataFrame, bronze_path: str, n: int = 500, bad_rate: float = 0.15, seed=None
+) -> None:
+    """Append one generated, labelled batch to Bronze, without deduplication."""
+    land_batch(_tagged_batch(spark, catalog, n, bad_rate, seed), bronze_path, first=False)
+
+
+def _tagged_batch(spark: SparkSession, catalog: DataFrame, n: int, bad_rate: float, seed) -> DataFrame:
+    import datetime as dt
+    import uuid
+
+    from rowcheck.operators.faults import generate_events
+
+    at = dt.datetime.now(dt.timezone.utc)
+    seed = uuid.uuid4().hex if seed is None else seed
+    batch = generate_events(spark, catalog, n, bad_rate, seed, at=at)
+    return batch.withColumns(
+        {
+            "batch_id": F.lit(f"generated-{at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"),
+            "ingest_ts": F.lit(at.isoformat()).cast("timestamp"),
+        }
+    )

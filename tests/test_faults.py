@@ -79,3 +79,18 @@ def test_late_shift_range(spark):
     ]
     assert days and all(2 <= d <= 10 and d == int(d) for d in days)
     assert len(set(days)) > 1
+
+
+def test_init_and_append_generated_batches(spark, sf_small, tmp_path):
+    from rowcheck.sources import landing
+
+    catalog = spark.read.parquet(os.path.join(sf_small, "sku_catalog.parquet"))
+    path = str(tmp_path / "bronze")
+    landing.init_bronze_with_generated(spark, catalog, path, n=500)
+    landing.append_generated_batch(spark, catalog, path, n=300)
+    landing.append_generated_batch(spark, catalog, path, n=300)
+    bronze = landing.read_bronze(spark, path)
+    assert bronze.count() == 1100
+    assert bronze.select("batch_id").distinct().count() == 3
+    landing.init_bronze_with_generated(spark, catalog, path, n=500)
+    assert landing.read_bronze(spark, path).count() == 500
