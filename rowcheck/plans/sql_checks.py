@@ -330,3 +330,132 @@ UNLISTED_SKU_REPORT_SQL = r"""WITH u AS (
 SELECT u.*, upper(regexp_replace(sku, '^[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]+$', '', 'g'))
        IN (SELECT sku FROM sku_catalog) AS listed_after_trim_upper
 FROM u"""
+
+
+# Exported summary files: fields split on commas outside double quotes, header matched ignoring case.
+_SUMMARY_CTE = r"""
+split_lines AS (
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1),
+                        lambda f: regexp_replace(f, '^"(.*)"$', '\1')) AS fields
+  FROM summary_files
+),
+headers AS (
+  SELECT file_name, list_transform(fields, lambda x: lower(trim(x))) AS h FROM split_lines WHERE line_no = 1
+),
+positions AS (
+  SELECT file_name,
+         coalesce(list_position(h, 'violation_reasons'), list_position(h, 'rule'), list_position(h, 'reason')) AS reason_pos,
+         coalesce(list_position(h, 'violation_count'), list_position(h, 'count'), list_position(h, 'cnt')) AS count_pos,
+         list_position(h, 'business_date') AS date_pos,
+         list_position(h, 'total_events') AS total_pos,
+         list_position(h, 'invalid_events') AS invalid_pos,
+         list_position(h, 'invalid_rate') AS rate_pos
+  FROM headers
+),
+accepted AS (SELECT * FROM positions WHERE reason_pos IS NOT NULL AND count_pos IS NOT NULL),
+loaded AS (
+  SELECT s.file_name, CAST(s.line_no AS INTEGER) AS line_no,
+         TRY_CAST(trim(s.fields[a.date_pos]) AS DATE) AS business_date,
+         s.fields[a.reason_pos] AS reason,
+         TRY_CAST(trim(s.fields[a.count_pos]) AS BIGINT) AS violation_count,
+         TRY_CAST(trim(s.fields[a.total_pos]) AS BIGINT) AS total_events,
+         TRY_CAST(trim(s.fields[a.invalid_pos]) AS BIGINT) AS invalid_events,
+         TRY_CAST(trim(s.fields[a.rate_pos]) AS DOUBLE) AS invalid_rate,
+         coalesce(s.fields[a.total_pos], '') AS total_text,
+         coalesce(s.fields[a.invalid_pos], '') AS invalid_text,
+         coalesce(s.fields[a.rate_pos], '') AS rate_text,
+         a.date_pos IS NOT NULL AS has_date, a.total_pos IS NOT NULL AS has_total,
+         a.invalid_pos IS NOT NULL AS has_invalid, a.rate_pos IS NOT NULL AS has_rate
+  FROM split_lines s JOIN accepted a USING (file_name)
+  WHERE s.line_no > 1 AND trim(s.line) <> ''
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY violation_count DESC, line_no) AS INTEGER) AS rank
+  FROM loaded WHERE violation_count IS NOT NULL
+),
+top_rows AS (SELECT * FROM ranked WHERE rank <= 10),
+firsts AS (SELECT * FROM loaded QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1)"""
+
+SUMMARY_CSV_LOAD_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT file_name, line_no, business_date, reason, violation_count, total_events, invalid_events, invalid_rate
+FROM loaded"""
+
+SUMMARY_CSV_REJECTS_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT file_name,
+       concat_ws(', ',
+         CASE WHEN reason_pos IS NULL THEN 'reason column (violation_reasons / rule / reason)' END,
+         CASE WHEN count_pos IS NULL THEN 'count column (violation_count / count / cnt)' END) AS missing_columns
+FROM positions WHERE reason_pos IS NULL OR count_pos IS NULL"""
+
+TOP_REASONS_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT file_name, rank, business_date, reason, violation_count FROM top_rows"""
+
+KPI_SNAPSHOT_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT a.file_name,
+       CASE WHEN a.total_pos IS NOT NULL THEN f.total_events END AS total_events,
+       CASE WHEN a.invalid_pos IS NOT NULL THEN f.invalid_events END AS invalid_events,
+       CASE WHEN a.rate_pos IS NOT NULL THEN f.invalid_rate END AS invalid_rate,
+       (a.total_pos IS NOT NULL OR a.invalid_pos IS NOT NULL OR a.rate_pos IS NOT NULL) AS has_kpi
+FROM accepted a LEFT JOIN firsts f USING (file_name)"""
+
+SUMMARY_BUSINESS_DATE_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT a.file_name,
+       CASE WHEN a.date_pos IS NOT NULL THEN f.business_date ELSE DATE '2025-05-01' END AS digest_date,
+       CASE WHEN a.date_pos IS NOT NULL THEN 'file' ELSE 'as_of' END AS date_source
+FROM accepted a LEFT JOIN firsts f USING (file_name)"""
+
+TRIAGE_HINTS_SQL = f"""WITH {_SUMMARY_CTE},
+hints AS (
+  SELECT file_name,
+         bool_or(list_contains(list_transform(string_split(upper(reason), ','), lambda x: trim(x)), 'LATE_EVENT_TIME')) AS late,
+         bool_or(rank = 1 AND list_contains(list_transform(string_split(upper(reason), ','), lambda x: trim(x)),
+                                            'MISSING_REQUIRED_FIELDS')) AS schema
+  FROM top_rows GROUP BY file_name
+)
+SELECT a.file_name, coalesce(h.late, false) AS lateness_hint, coalesce(h.schema, false) AS schema_hint
+FROM accepted a LEFT JOIN hints h USING (file_name)"""
+
+INCIDENT_DIGEST_SQL = f"""WITH {_SUMMARY_CTE},
+reason_lines AS (
+  SELECT file_name, string_agg('- ' || coalesce(reason, '') || ': ' || CAST(violation_count AS VARCHAR), chr(10) ORDER BY rank) AS body,
+         CAST(count(*) AS INTEGER) AS n
+  FROM top_rows GROUP BY file_name
+),
+parts AS (
+  SELECT a.file_name,
+         CASE WHEN a.date_pos IS NOT NULL THEN f.business_date ELSE DATE '2025-05-01' END AS digest_date,
+         r.body, coalesce(r.n, 0) AS top_lines,
+         CASE WHEN a.total_pos IS NOT NULL THEN 'kpi total_events: ' || coalesce(f.total_text, '') END AS k1,
+         CASE WHEN a.invalid_pos IS NOT NULL THEN 'kpi invalid_events: ' || coalesce(f.invalid_text, '') END AS k2,
+         CASE WHEN a.rate_pos IS NOT NULL THEN 'kpi invalid_rate: ' || coalesce(f.rate_text, '') END AS k3
+  FROM accepted a LEFT JOIN firsts f USING (file_name) LEFT JOIN reason_lines r USING (file_name)
+)
+SELECT file_name, digest_date,
+       concat_ws(chr(10), 'business_date: ' || coalesce(strftime(digest_date, '%Y-%m-%d'), ''), body, k1, k2, k3) AS digest,
+       top_lines
+FROM parts"""
+
+INCIDENT_DIGEST_PER_DATE_SQL = f"""WITH {_SUMMARY_CTE},
+dated AS (SELECT * FROM loaded WHERE has_date),
+day_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name, business_date ORDER BY violation_count DESC, line_no) AS r
+  FROM dated WHERE violation_count IS NOT NULL
+),
+day_lines AS (
+  SELECT file_name, business_date,
+         string_agg('- ' || coalesce(reason, '') || ': ' || CAST(violation_count AS VARCHAR), chr(10) ORDER BY r) AS body,
+         CAST(count(*) AS INTEGER) AS n
+  FROM day_ranked WHERE r <= 10 GROUP BY file_name, business_date
+),
+day_first AS (
+  SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY file_name, business_date ORDER BY line_no) = 1
+)
+SELECT f.file_name, f.business_date,
+       concat_ws(chr(10), 'business_date: ' || coalesce(strftime(f.business_date, '%Y-%m-%d'), ''), l.body,
+                 CASE WHEN f.has_total THEN 'kpi total_events: ' || f.total_text END,
+                 CASE WHEN f.has_invalid THEN 'kpi invalid_events: ' || f.invalid_text END,
+                 CASE WHEN f.has_rate THEN 'kpi invalid_rate: ' || f.rate_text END) AS digest,
+       coalesce(l.n, 0) AS top_lines
+FROM day_first f LEFT JOIN day_lines l
+  ON l.file_name = f.file_name AND l.business_date IS NOT DISTINCT FROM f.business_date"""

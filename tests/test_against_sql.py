@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowcheck.plans import gold, landing, profiles, publish, sql_checks, validation
+from rowcheck.plans import digest, gold, landing, profiles, publish, sql_checks, validation
 from tests.helpers import duck, rows, same_multiset
 
 CASES = {
@@ -38,6 +38,14 @@ CASES = {
     "column_null_profile": (profiles.column_null_profile, sql_checks.COLUMN_NULL_PROFILE_SQL),
     "repeated_rows_report": (profiles.repeated_rows_report, sql_checks.REPEATED_ROWS_REPORT_SQL),
     "unlisted_sku_report": (profiles.unlisted_sku_report, sql_checks.UNLISTED_SKU_REPORT_SQL),
+    "summary_csv_load": (digest.summary_csv_load, sql_checks.SUMMARY_CSV_LOAD_SQL),
+    "summary_csv_rejects": (digest.summary_csv_rejects, sql_checks.SUMMARY_CSV_REJECTS_SQL),
+    "top_reasons": (digest.top_reasons, sql_checks.TOP_REASONS_SQL),
+    "kpi_snapshot": (digest.kpi_snapshot, sql_checks.KPI_SNAPSHOT_SQL),
+    "summary_business_date": (digest.summary_business_date, sql_checks.SUMMARY_BUSINESS_DATE_SQL),
+    "triage_hints": (digest.triage_hints, sql_checks.TRIAGE_HINTS_SQL),
+    "incident_digest": (digest.incident_digest, sql_checks.INCIDENT_DIGEST_SQL),
+    "incident_digest_per_date": (digest.incident_digest_per_date, sql_checks.INCIDENT_DIGEST_PER_DATE_SQL),
 }
 
 ORDERED = {
