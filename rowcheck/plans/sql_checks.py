@@ -10,16 +10,22 @@ _TIME_LAYOUT = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:
 _OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def evaluated_events_cte(as_of: str = "ingest_ts", late_days: int = 2, spike_threshold: int = 250) -> str:
-    """CTEs ``parsed``, ``flagged`` and ``evaluated`` over ``pos_events``."""
+def evaluated_events_cte(
+    as_of: str = "ingest_ts",
+    late_days: int = 2,
+    spike_threshold: int = 250,
+    source: str = "pos_events",
+    utc_column: str = "ingest_ts",
+) -> str:
+    """CTEs ``parsed``, ``flagged`` and ``evaluated`` over ``source`` (``utc_column`` made zone-less UTC)."""
     return f"""
 parsed AS (
-  SELECT * REPLACE (timezone('UTC', ingest_ts) AS ingest_ts),
+  SELECT * REPLACE (timezone('UTC', {utc_column}) AS {utc_column}),
     CASE WHEN regexp_full_match(event_time, '{_TIME_LAYOUT}')
          THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(event_time, '{_OFFSET_SUFFIX}')
                                             THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ))
     END AS event_ts
-  FROM pos_events
+  FROM {source}
 ),
 flagged AS (
   SELECT *,
@@ -459,3 +465,77 @@ SELECT f.file_name, f.business_date,
        coalesce(l.n, 0) AS top_lines
 FROM day_first f LEFT JOIN day_lines l
   ON l.file_name = f.file_name AND l.business_date IS NOT DISTINCT FROM f.business_date"""
+
+
+# NDJSON feed lines landed under the nine-field event schema: a key that is absent or JSON null gives
+# NULL, a value of another JSON type gives NULL for integer and number fields, text fields keep any
+# value's text, blank lines give no row and a line that is not a JSON object gives an all-NULL row.
+_FEED_CTE = r"""
+valid AS (
+  SELECT file_name, line_no, line, arrived_at,
+         regexp_full_match(line, '[ \t\r\n]*') AS is_blank,
+         CASE WHEN json_valid(line) THEN line END AS valid_json
+  FROM feed_lines
+),
+feed AS (
+  SELECT *, coalesce(json_type(valid_json) = 'OBJECT', false) AS is_object FROM valid
+),
+objects AS (
+  SELECT *, CASE WHEN is_object THEN valid_json END AS j FROM feed
+),
+landed AS (
+  SELECT file_name, line_no, arrived_at,
+    CASE WHEN is_object AND json_type(j, '$.event_time') <> 'NULL' THEN json_extract_string(j, '$.event_time') END AS event_time,
+    CASE WHEN is_object AND json_type(j, '$.store_id') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.store_id') AS INTEGER) END AS store_id,
+    CASE WHEN is_object AND json_type(j, '$.sku') <> 'NULL' THEN json_extract_string(j, '$.sku') END AS sku,
+    CASE WHEN is_object AND json_type(j, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE)
+         WHEN is_object AND json_type(j, '$.price') = 'VARCHAR' AND json_extract_string(j, '$.price') = 'NaN'
+         THEN CAST('NaN' AS DOUBLE) END AS price,
+    CASE WHEN is_object AND json_type(j, '$.quantity') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.quantity') AS INTEGER) END AS quantity,
+    CASE WHEN is_object AND json_type(j, '$.channel') <> 'NULL' THEN json_extract_string(j, '$.channel') END AS channel,
+    CASE WHEN is_object AND json_type(j, '$.payment_type') <> 'NULL' THEN json_extract_string(j, '$.payment_type') END AS payment_type,
+    CASE WHEN is_object AND json_type(j, '$.txn_id') <> 'NULL' THEN json_extract_string(j, '$.txn_id') END AS txn_id,
+    CASE WHEN is_object AND json_type(j, '$.injected_issue') <> 'NULL' THEN json_extract_string(j, '$.injected_issue') END AS injected_issue
+  FROM objects WHERE NOT is_blank
+)"""
+
+_EVENT_FIELDS_SQL = "event_time, store_id, sku, price, quantity, channel, payment_type, txn_id, injected_issue"
+
+BRONZE_STREAM_INGEST_SQL = f"""WITH {_FEED_CTE}
+SELECT {_EVENT_FIELDS_SQL} FROM landed"""
+
+BRONZE_STREAM_RESTART_SQL = BRONZE_STREAM_INGEST_SQL
+
+FEED_CORRUPT_QUARANTINE_SQL = f"""WITH {_FEED_CTE}
+SELECT file_name, line_no, line AS corrupt_record FROM feed WHERE NOT is_blank AND NOT is_object"""
+
+FEED_FILE_INVENTORY_SQL = f"""WITH {_FEED_CTE}
+SELECT file_name, timezone('UTC', min(arrived_at)) AS arrived_at,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(is_blank) AS BIGINT) AS blank_lines,
+       CAST(count_if(NOT is_blank AND NOT is_object) AS BIGINT) AS corrupt_lines,
+       CAST(count_if(NOT is_blank AND is_object) AS BIGINT) AS events,
+       CAST(count_if(NOT is_blank AND is_object AND coalesce(json_type(j, '$.store_id'), 'NULL') = 'NULL') AS BIGINT)
+         AS missing_store
+FROM objects GROUP BY file_name"""
+
+_FEED_EVAL = evaluated_events_cte(
+    as_of="arrived_at", source="landed", utc_column="arrived_at"
+)
+
+STREAMING_VALIDATION_SQL = f"""WITH {_FEED_CTE}, {_FEED_EVAL}
+SELECT {_EVENT_FIELDS_SQL}, event_ts, rule_missing_required, rule_negative_price, rule_quantity_spike,
+       rule_late_event, is_valid, violation_reasons, dq_status
+FROM evaluated"""
+
+FEED_TO_GOLD_DAILY_SQL = f"""WITH {_FEED_CTE}, {_FEED_EVAL}
+SELECT business_date,
+       CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count_if(dq_status = 'valid') AS BIGINT) AS valid_events,
+       CAST(count_if(dq_status = 'invalid') AS BIGINT) AS invalid_events,
+       CAST(count_if(dq_status = 'undecided') AS BIGINT) AS undecided_events,
+       count_if(dq_status = 'invalid') * 100.0 / count(*) AS invalid_rate
+FROM evaluated GROUP BY business_date"""

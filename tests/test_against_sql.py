@@ -46,6 +46,8 @@ CASES = {
     "triage_hints": (digest.triage_hints, sql_checks.TRIAGE_HINTS_SQL),
     "incident_digest": (digest.incident_digest, sql_checks.INCIDENT_DIGEST_SQL),
     "incident_digest_per_date": (digest.incident_digest_per_date, sql_checks.INCIDENT_DIGEST_PER_DATE_SQL),
+    "feed_corrupt_quarantine": (landing.feed_corrupt_quarantine, sql_checks.FEED_CORRUPT_QUARANTINE_SQL),
+    "feed_file_inventory": (landing.feed_file_inventory, sql_checks.FEED_FILE_INVENTORY_SQL),
 }
 
 ORDERED = {
