@@ -539,3 +539,14 @@ SELECT business_date,
        CAST(count_if(dq_status = 'undecided') AS BIGINT) AS undecided_events,
        count_if(dq_status = 'invalid') * 100.0 / count(*) AS invalid_rate
 FROM evaluated GROUP BY business_date"""
+
+VIOLATIONS_FOR_DATE_REASON_SQL = f"""WITH {_EVAL},
+cells AS (
+  SELECT business_date, violation_reasons, count(*) AS n FROM evaluated WHERE dq_status = 'invalid'
+  GROUP BY ALL ORDER BY n DESC, business_date DESC NULLS LAST, violation_reasons LIMIT 1
+)
+SELECT e.event_time, e.store_id, e.sku, e.price, e.quantity, e.channel, e.payment_type, e.txn_id, e.injected_issue,
+       e.id, e.batch_id, e.ingest_ts, e.event_ts, e.violation_reasons
+FROM evaluated e JOIN cells c
+  ON e.business_date IS NOT DISTINCT FROM c.business_date AND e.violation_reasons = c.violation_reasons
+WHERE e.dq_status = 'invalid'"""

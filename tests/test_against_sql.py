@@ -48,6 +48,7 @@ CASES = {
     "incident_digest_per_date": (digest.incident_digest_per_date, sql_checks.INCIDENT_DIGEST_PER_DATE_SQL),
     "feed_corrupt_quarantine": (landing.feed_corrupt_quarantine, sql_checks.FEED_CORRUPT_QUARANTINE_SQL),
     "feed_file_inventory": (landing.feed_file_inventory, sql_checks.FEED_FILE_INVENTORY_SQL),
+    "violations_for_date_reason": (gold.violations_for_date_reason, sql_checks.VIOLATIONS_FOR_DATE_REASON_SQL),
 }
 
 ORDERED = {
