@@ -13,7 +13,7 @@ from rowcheck.operators import metrics
 from rowcheck.operators.metrics import rate, with_business_date
 from rowcheck.operators.rules import evaluate_events
 from rowcheck.plans.common import evaluated_bronze
-from rowcheck.sources.tables import new_work_dir, read_table, run_concurrently, scratch_root, use_utc
+from rowcheck.sources.tables import materialize, new_work_dir, read_table, run_concurrently, use_utc
 
 GOLD_TABLES = ["gold_dq_daily_summary", "gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"]
 DAILY_SUMMARY_COLUMNS = [
@@ -64,12 +64,11 @@ def split_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
 def publish_gold(evaluated: DataFrame, gold_dir: str) -> dict[str, str]:
     """Write the four Gold tables under ``gold_dir``, replacing earlier contents.
 
-    The rollup is checkpointed to the session's checkpoint folder (shared
+    The rollup is stored once under the session's checkpoint folder (shared
     storage on a cluster), so the four writes read the small aggregate rather
     than recomputing it from Bronze. Daily tables are stored by business date.
     """
-    scratch_root(evaluated.sparkSession)
-    rollup = gold_rollup(evaluated).checkpoint(eager=True)
+    rollup = materialize(gold_rollup(evaluated), "gold-rollup")
     paths = {name: os.path.join(gold_dir, name) for name in GOLD_TABLES}
 
     def write(name: str, df: DataFrame) -> None:
@@ -134,11 +133,10 @@ def refresh_daily_summary(spark: SparkSession, summary_path: str, new_evaluated:
     (lateness is judged against its own arrival). The new rows are
     aggregated per date, added to the stored rows of just those dates, and
     the merged rows replace those date partitions (dynamic partition
-    overwrite); every other date keeps its stored files. The merge is
-    checkpointed before the overwrite so the job never reads the partitions it
-    is replacing. Each batch must be folded in once.
+    overwrite); every other date keeps its stored files. The merge is stored
+    once before the overwrite so the job never reads the partitions it is
+    replacing. Each batch must be folded in once.
     """
-    scratch_root(spark)
     delta = metrics.daily_summary(new_evaluated).drop("invalid_rate")
     touched = delta.select("business_date")
     stored = read_daily_summary(spark, summary_path).drop("invalid_rate")
@@ -149,8 +147,8 @@ def refresh_daily_summary(spark: SparkSession, summary_path: str, new_evaluated:
         .groupBy("business_date")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
         .withColumn("invalid_rate", rate("invalid_events", "total_events"))
-        .checkpoint(eager=True)
     )
+    merged = materialize(merged, "gold-refresh-merge")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

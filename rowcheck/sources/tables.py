@@ -83,6 +83,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(scratch_root(spark), "rowcheck", f"{label}-{uuid.uuid4().hex}")
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later actions read the stored rows instead of
+    recomputing them, and a lost executor costs a re-read, not a
+    recomputation) with a single computation, whereas an RDD checkpoint of
+    an uncached plan computes it twice.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Render and read zone-less timestamps in UTC, as all event data is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
