@@ -39,7 +39,7 @@ AsOf = Column | dt.datetime | str | None
 
 
 def as_of_column(as_of: AsOf) -> Column:
-    """The reference instant for lateness.
+    """The instant lateness is measured against.
 
     A Column (such as ``ingest_ts`` for "late on arrival") is used as is; a
     datetime or text is a fixed literal; None captures the current instant once,

@@ -143,3 +143,22 @@ def test_read_export_files_round_trip(spark, tmp_path):
         (4, "QUANTITY_SPIKE", 24),
         (5, "LATE_EVENT_TIME", 29),
     ]
+
+
+def test_exports_feed_the_digest(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rowcheck.plans import gold, publish
+    from rowcheck.plans.common import evaluated_bronze
+
+    path = str(tmp_path / "exports")
+    publish.export_summary_csv(evaluated_bronze(spark, sf_small), path)
+    lines = summary_csv.read_export_lines(spark, path)
+    rows = summary_csv.load_summary_rows(lines)
+    assert summary_csv.rejected_files(lines).count() == 0
+    per_date = digest.incident_digest_per_date(summary_csv.accepted_files(lines), rows)
+    dated = gold.gold_daily_by_rule(spark, sf_small).filter(F.col("business_date").isNotNull())
+    assert per_date.select("business_date").distinct().count() == dated.select("business_date").distinct().count()
+    totals = {r["business_date"]: r["total_events"] for r in gold.gold_daily_summary(spark, sf_small).collect()}
+    for r in per_date.collect():
+        assert f"kpi total_events: {totals[r['business_date']]}" in r["digest"]
