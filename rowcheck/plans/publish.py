@@ -184,8 +184,9 @@ def export_summary_csv(evaluated: DataFrame, path: str) -> None:
 
     Both come from one aggregate per (date, reasons): reason counts are its
     invalid rows, the day's KPIs its sums over the day, so Bronze is read
-    once (the two uses share the aggregate's shuffle). Reasons holding a
-    comma are quoted by the CSV writer.
+    once (the two uses share the aggregate's shuffle). All rows of a date go
+    to the same file, largest count first, so a file never splits a day.
+    Reasons holding a comma are quoted by the CSV writer.
     """
     per_reason = (
         with_business_date(evaluated)
@@ -202,10 +203,17 @@ def export_summary_csv(evaluated: DataFrame, path: str) -> None:
         "business_date", "violation_reasons", F.col("invalid_events").alias("violation_count")
     )
     rows = by_rule.join(kpis, "business_date")
-    rows.select(
-        F.date_format("business_date", "yyyy-MM-dd").alias("business_date"),
-        "violation_reasons", "violation_count", "total_events", "invalid_events", "invalid_rate",
-    ).write.mode("overwrite").option("header", True).csv(path)
+    (
+        rows.repartition("business_date")
+        .sortWithinPartitions(F.desc("business_date"), F.desc("violation_count"), "violation_reasons")
+        .select(
+            F.date_format("business_date", "yyyy-MM-dd").alias("business_date"),
+            "violation_reasons", "violation_count", "total_events", "invalid_events", "invalid_rate",
+        )
+        .write.mode("overwrite")
+        .option("header", True)
+        .csv(path)
+    )
 
 
 def summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
