@@ -60,21 +60,28 @@ def run_concurrently(tasks) -> list:
         return [f.result() for f in futures]
 
 
+LOCAL_SCRATCH_KEY = "rowcheck.scratch.dir"
+
+
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for a job's working data: ``spark.checkpoint.dir``.
+    """The shared folder for a job's working data: the session's ``spark.checkpoint.dir``.
 
     On a cluster this names shared storage that survives the loss of an
     executor. Only where it is unset (a local session) is a private folder
-    created under the system's temporary directory and registered as the
-    session's checkpoint folder.
+    created under the system's temporary directory; it is remembered in the
+    session under ``rowcheck.scratch.dir`` so that every job of the session
+    uses the same one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get(LOCAL_SCRATCH_KEY, None)
+    )
     if not root:
         import tempfile
 
         root = tempfile.mkdtemp(prefix="rowcheck-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_SCRATCH_KEY, root)
     return root
 
 

@@ -22,7 +22,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rowcheck-tests-"))
+        session.conf.set("rowcheck.scratch.dir", tempfile.mkdtemp(prefix="rowcheck-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
