@@ -66,6 +66,8 @@ JOBS = {
     "approx_distinct_txn_per_store_day": profiles.approx_distinct_txn_per_store_day,
     "fault_detection_scorecard": profiles.fault_detection_scorecard,
     "threshold_sweep": profiles.threshold_sweep,
+    "store_fault_detection": profiles.store_fault_detection,
+    "digest_with_trend": digest.digest_with_trend,
     "inject_faults": profiles.inject_faults,
     "generate_events": profiles.generate_events,
     "generated_batch_self_check": profiles.generated_batch_self_check,

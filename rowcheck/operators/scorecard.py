@@ -60,6 +60,39 @@ def detection_scorecard(evaluated: DataFrame, codes: Sequence[str] = retail.REAS
     )
 
 
+def detection_by_key(evaluated: DataFrame, key: str, codes: Sequence[str] = retail.REASON_CODES) -> DataFrame:
+    """Per value of ``key`` (such as a store) and rule: labelled, flagged and caught rows,
+    precision and recall, so that a producer whose faults go undetected stands out.
+
+    One partially aggregated pass grouped by the key, then an unpivot of the
+    per-rule counters; a hot key is combined map-side.
+    """
+    aggs = []
+    for code in codes:
+        flag = F.coalesce(F.col(retail.FLAG_OF_CODE[code]), F.lit(False))
+        labelled = F.coalesce(_labelled_for(code), F.lit(False))
+        aggs += [
+            F.count_if(labelled).alias(f"{code}__labelled"),
+            F.count_if(flag).alias(f"{code}__flagged"),
+            F.count_if(labelled & flag).alias(f"{code}__caught"),
+        ]
+    wide = evaluated.groupBy(key).agg(*aggs)
+    structs = [
+        F.struct(
+            F.lit(code).alias("rule_code"),
+            F.col(f"{code}__labelled").alias("labelled"),
+            F.col(f"{code}__flagged").alias("flagged"),
+            F.col(f"{code}__caught").alias("caught"),
+        )
+        for code in codes
+    ]
+    return wide.select(key, F.inline(F.array(*structs))).select(
+        key, "rule_code", "labelled", "flagged", "caught",
+        _safe_ratio("caught", "flagged").alias("precision"),
+        _safe_ratio("caught", "labelled").alias("recall"),
+    )
+
+
 def threshold_sweep(
     parsed: DataFrame,
     as_of: Column | None = None,

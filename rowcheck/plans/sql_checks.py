@@ -550,3 +550,31 @@ SELECT e.event_time, e.store_id, e.sku, e.price, e.quantity, e.channel, e.paymen
 FROM evaluated e JOIN cells c
   ON e.business_date IS NOT DISTINCT FROM c.business_date AND e.violation_reasons = c.violation_reasons
 WHERE e.dq_status = 'invalid'"""
+
+STORE_FAULT_DETECTION_SQL = f"""WITH {_EVAL},
+long AS (
+  SELECT store_id, 'MISSING_REQUIRED_FIELDS' AS rule_code,
+         coalesce(injected_issue IN ('MISSING_STORE_ID', 'NULL_SKU'), false) AS lab, coalesce(rule_missing_required, false) AS flag
+  FROM evaluated
+  UNION ALL SELECT store_id, 'NEGATIVE_PRICE', coalesce(injected_issue = 'NEGATIVE_PRICE', false), coalesce(rule_negative_price, false) FROM evaluated
+  UNION ALL SELECT store_id, 'QUANTITY_SPIKE', coalesce(injected_issue = 'QUANTITY_SPIKE', false), coalesce(rule_quantity_spike, false) FROM evaluated
+  UNION ALL SELECT store_id, 'LATE_EVENT_TIME', coalesce(injected_issue = 'LATE_EVENT_TIME', false), coalesce(rule_late_event, false) FROM evaluated
+),
+c AS (
+  SELECT store_id, rule_code, CAST(count_if(lab) AS BIGINT) AS labelled, CAST(count_if(flag) AS BIGINT) AS flagged,
+         CAST(count_if(lab AND flag) AS BIGINT) AS caught
+  FROM long GROUP BY store_id, rule_code
+)
+SELECT store_id, rule_code, labelled, flagged, caught,
+       CASE WHEN flagged > 0 THEN caught / flagged END AS precision,
+       CASE WHEN labelled > 0 THEN caught / labelled END AS recall
+FROM c"""
+
+DIGEST_WITH_TREND_SQL = f"""WITH d AS ({INCIDENT_DIGEST_SQL}), t AS ({DIGEST_SEVEN_DAY_TREND_SQL})
+SELECT d.file_name, d.digest_date,
+       concat_ws(chr(10), d.digest,
+         CASE WHEN t.total_7d IS NOT NULL THEN
+           'trend 7d: ' || t.invalid_7d || ' of ' || t.total_7d || ' events invalid (' ||
+           printf('%.2f', t.invalid_rate_7d) || '%) over ' || t.days_present || ' days' END) AS digest,
+       d.top_lines, t.total_7d, t.invalid_7d, t.invalid_rate_7d
+FROM d LEFT JOIN t ON d.digest_date = t.business_date"""

@@ -49,6 +49,8 @@ CASES = {
     "feed_corrupt_quarantine": (landing.feed_corrupt_quarantine, sql_checks.FEED_CORRUPT_QUARANTINE_SQL),
     "feed_file_inventory": (landing.feed_file_inventory, sql_checks.FEED_FILE_INVENTORY_SQL),
     "violations_for_date_reason": (gold.violations_for_date_reason, sql_checks.VIOLATIONS_FOR_DATE_REASON_SQL),
+    "store_fault_detection": (profiles.store_fault_detection, sql_checks.STORE_FAULT_DETECTION_SQL),
+    "digest_with_trend": (digest.digest_with_trend, sql_checks.DIGEST_WITH_TREND_SQL),
 }
 
 ORDERED = {
