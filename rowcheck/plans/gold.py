@@ -1,14 +1,14 @@
-"""Gold jobs: daily health KPIs, rankings, dashboard views, trends, and
-publication of the four Gold tables."""
+"""Gold jobs: daily health KPIs, rankings, dashboard views and trends."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcheck import retail
 from rowcheck.operators import metrics, reports, trends
-from rowcheck.plans.common import evaluated_bronze
+from rowcheck.operators.rules import violation_rows, with_event_ts
+from rowcheck.plans.common import bronze, evaluated_bronze
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +98,6 @@ def late_events_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_touched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business dates each landing batch touches and how long before arrival they lie."""
-    from rowcheck.operators.rules import with_event_ts
-    from rowcheck.plans.common import bronze
-
     return metrics.batch_touched_dates(with_event_ts(bronze(spark, data_dir)))
 
 
@@ -115,9 +112,6 @@ def violations_for_date_reason(
     Without parameters the cell is the largest one of the daily reason counts
     (newest date first on ties), found with a one-row top-k.
     """
-    from rowcheck import retail
-    from rowcheck.operators.rules import violation_rows
-
     evaluated = evaluated_bronze(spark, data_dir)
     if violation_reasons is None:
         cell = (

@@ -7,9 +7,13 @@ unchanged; nothing is trimmed, parsed or deduplicated on the way in.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcheck.operators.faults import generate_events
 from rowcheck.retail import BRONZE_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from rowcheck.sources.tables import read_path, write_path
 
@@ -89,11 +93,6 @@ def append_generated_batch(
 
 
 def _tagged_batch(spark: SparkSession, catalog: DataFrame, n: int, bad_rate: float, seed) -> DataFrame:
-    import datetime as dt
-    import uuid
-
-    from rowcheck.operators.faults import generate_events
-
     at = dt.datetime.now(dt.timezone.utc)
     seed = uuid.uuid4().hex if seed is None else seed
     batch = generate_events(spark, catalog, n, bad_rate, seed, at=at)

@@ -8,7 +8,9 @@ through the DataFrame writer, never through SQL text built from names.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,8 +52,6 @@ def run_concurrently(tasks) -> list:
 
     Returns the results in order; the first failure is raised after all tasks ended.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     tasks = list(tasks)
     if not tasks:
         return []
@@ -78,8 +78,6 @@ def scratch_root(spark: SparkSession) -> str:
         or spark.conf.get(LOCAL_SCRATCH_KEY, None)
     )
     if not root:
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="rowcheck-")
         spark.conf.set(LOCAL_SCRATCH_KEY, root)
     return root
