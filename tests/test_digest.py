@@ -20,6 +20,7 @@ def lines_df(spark, files: dict[str, str]):
     return spark.createDataFrame(rows, "file_name string, line_no int, line string")
 
 
+# A made-up summary export for the test (the shape a daily export has).
 SAMPLE = (
     "business_date,violation_reasons,violation_count\n"
     "2026-01-01,MISSING_REQUIRED_FIELDS,61\n"
@@ -31,6 +32,7 @@ SAMPLE = (
 
 @pytest.fixture(scope="module")
 def sample(spark):
+    # Made-up export files for the test, including one without a recognised reason column.
     lines = lines_df(
         spark,
         {

@@ -18,6 +18,7 @@ from rowcheck.operators.rules import (
 AS_OF = dt.datetime(2024, 1, 10, 12, 0, 0, tzinfo=dt.timezone.utc)
 NAN = float("nan")
 
+# Made-up events for the test, one per boundary or NULL case:
 # case, event_time, store_id, sku, price, quantity, expected flags (missing, negative, spike, late), status
 EDGE_ROWS = [
     ("clean", "2024-01-10T11:00:00+00:00", 100, "A", 3.5, 1, (False, False, False, False), "valid"),
