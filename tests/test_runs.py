@@ -84,3 +84,25 @@ def test_distinct_txn_within_error(spark, sf_small):
             assert g["distinct_txn"] == 0
         else:
             assert abs(g["distinct_txn"] - r["exact"]) <= max(0.05 * r["exact"], 1)
+
+
+def test_refresh_rewrites_only_touched_dates(spark, sf_small, tmp_path):
+    from rowcheck.operators import metrics
+    from rowcheck.operators.rules import evaluate_events
+
+    bronze = spark.read.parquet(os.path.join(sf_small, "pos_events.parquet"))
+    cutoff = F.lit("2025-04-15T00:00:00+00:00").cast("timestamp")
+    path = str(tmp_path / "daily")
+    first = evaluate_events(bronze.filter(F.col("ingest_ts") < cutoff), F.col("ingest_ts"))
+    publish.write_daily_summary(metrics.daily_summary(first), path)
+    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("business_date=")}
+    later = evaluate_events(bronze.filter(F.col("ingest_ts") >= cutoff), F.col("ingest_ts"))
+    touched = {
+        "business_date=" + (str(r[0]) if r[0] is not None else "__HIVE_DEFAULT_PARTITION__")
+        for r in metrics.with_business_date(later).select("business_date").distinct().collect()
+    }
+    publish.refresh_daily_summary(spark, path, later)
+    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("business_date=")}
+    untouched = set(before) - touched
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    assert any(before.get(d) != after[d] for d in touched)
