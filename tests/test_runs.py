@@ -106,3 +106,12 @@ def test_refresh_rewrites_only_touched_dates(spark, sf_small, tmp_path):
     untouched = set(before) - touched
     assert untouched and all(before[d] == after[d] for d in untouched)
     assert any(before.get(d) != after[d] for d in touched)
+
+
+def test_validate_by_table_name(spark, sf_small, tmp_path):
+    spark.read.parquet(os.path.join(sf_small, "pos_events.parquet")).createOrReplaceTempView("bronze_events")
+    result = validation.validate_table(spark, "bronze_events", str(tmp_path), names=("v_silver", "v_violations", "v_undecided"))
+    by_path = validation.validate_table(
+        spark, os.path.join(sf_small, "pos_events.parquet"), str(tmp_path), names=("v_silver", "v_violations", "v_undecided")
+    )
+    assert (result["silver_count"], result["violation_count"]) == (by_path["silver_count"], by_path["violation_count"])
