@@ -67,6 +67,7 @@ JOBS = {
     "fault_detection_scorecard": profiles.fault_detection_scorecard,
     "threshold_sweep": profiles.threshold_sweep,
     "store_fault_detection": profiles.store_fault_detection,
+    "rule_settings_diff": profiles.rule_settings_diff,
     "digest_with_trend": digest.digest_with_trend,
     "inject_faults": profiles.inject_faults,
     "generate_events": profiles.generate_events,

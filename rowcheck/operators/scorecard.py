@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcheck import retail
-from rowcheck.operators.rules import as_of_column
+from rowcheck.operators.rules import as_of_column, evaluate, retail_rules
 
 QUANTITY_GRID = list(range(50, 1201, 50))
 LATE_DAYS_GRID = list(range(1, 11))
@@ -131,3 +131,55 @@ def threshold_sweep(
         for d in late_days_grid
     ]
     return wide.select(F.inline(F.array(*structs))).withColumn("recall", _safe_ratio("caught", "labelled"))
+
+
+def rule_settings_diff(
+    parsed: DataFrame,
+    current: tuple[int, int] = (retail.DEFAULT_LATE_DAYS, retail.DEFAULT_SPIKE_THRESHOLD),
+    candidate: tuple[int, int] = (3, 300),
+    as_of: Column | None = None,
+) -> DataFrame:
+    """Rows per status and reason combination under the current and a candidate (late_days,
+    spike threshold) setting, and the change, to review a threshold change before rolling it out.
+
+    Both settings are evaluated in the same projection; each row then counts once under each
+    setting's (status, reasons) key, so Bronze is scanned once and only partial counts shuffle.
+    """
+    as_of = F.col("ingest_ts") if as_of is None else as_of
+    cur_rules = retail_rules(as_of, current[0], current[1])
+    cand_rules = retail_rules(as_of, candidate[0], candidate[1])
+    cur = evaluate(parsed, cur_rules)
+    both = evaluate(
+        cur.select(
+            *parsed.columns,
+            F.col("dq_status").alias("current_status"),
+            F.col("violation_reasons").alias("current_reasons"),
+        ),
+        cand_rules,
+    )
+    keyed = both.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("current_status").alias("dq_status"),
+                    F.col("current_reasons").alias("violation_reasons"),
+                    F.lit(1).alias("in_current"),
+                    F.lit(0).alias("in_candidate"),
+                ),
+                F.struct(
+                    F.col("dq_status").alias("dq_status"),
+                    F.col("violation_reasons").alias("violation_reasons"),
+                    F.lit(0).alias("in_current"),
+                    F.lit(1).alias("in_candidate"),
+                ),
+            )
+        )
+    )
+    return (
+        keyed.groupBy("dq_status", "violation_reasons")
+        .agg(
+            F.sum("in_current").cast("bigint").alias("current_rows"),
+            F.sum("in_candidate").cast("bigint").alias("candidate_rows"),
+        )
+        .withColumn("change", F.col("candidate_rows") - F.col("current_rows"))
+    )

@@ -578,3 +578,22 @@ SELECT d.file_name, d.digest_date,
            printf('%.2f', t.invalid_rate_7d) || '%) over ' || t.days_present || ' days' END) AS digest,
        d.top_lines, t.total_7d, t.invalid_7d, t.invalid_rate_7d
 FROM d LEFT JOIN t ON d.digest_date = t.business_date"""
+
+
+def _outcome_sql(late_days: int, spike: int) -> str:
+    return f"""SELECT CASE WHEN NOT (m OR n OR q OR l) THEN 'valid' WHEN (m OR n OR q OR l) THEN 'invalid' ELSE 'undecided' END AS dq_status,
+       concat_ws(', ', CASE WHEN m THEN 'MISSING_REQUIRED_FIELDS' END, CASE WHEN n THEN 'NEGATIVE_PRICE' END,
+                 CASE WHEN q THEN 'QUANTITY_SPIKE' END, CASE WHEN l THEN 'LATE_EVENT_TIME' END) AS violation_reasons
+FROM (SELECT rule_missing_required AS m, rule_negative_price AS n, quantity >= {int(spike)} AS q,
+             event_ts < ingest_ts - INTERVAL {int(late_days)} DAY AS l FROM evaluated)"""
+
+
+RULE_SETTINGS_DIFF_SQL = f"""WITH {_EVAL},
+cur AS ({_outcome_sql(2, 250)}),
+cand AS ({_outcome_sql(3, 300)}),
+c AS (SELECT dq_status, violation_reasons, count(*) AS n FROM cur GROUP BY ALL),
+d AS (SELECT dq_status, violation_reasons, count(*) AS n FROM cand GROUP BY ALL)
+SELECT coalesce(c.dq_status, d.dq_status) AS dq_status, coalesce(c.violation_reasons, d.violation_reasons) AS violation_reasons,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS current_rows, CAST(coalesce(d.n, 0) AS BIGINT) AS candidate_rows,
+       CAST(coalesce(d.n, 0) - coalesce(c.n, 0) AS BIGINT) AS change
+FROM c FULL JOIN d ON c.dq_status = d.dq_status AND c.violation_reasons = d.violation_reasons"""

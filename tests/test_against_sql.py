@@ -51,6 +51,7 @@ CASES = {
     "violations_for_date_reason": (gold.violations_for_date_reason, sql_checks.VIOLATIONS_FOR_DATE_REASON_SQL),
     "store_fault_detection": (profiles.store_fault_detection, sql_checks.STORE_FAULT_DETECTION_SQL),
     "digest_with_trend": (digest.digest_with_trend, sql_checks.DIGEST_WITH_TREND_SQL),
+    "rule_settings_diff": (profiles.rule_settings_diff, sql_checks.RULE_SETTINGS_DIFF_SQL),
 }
 
 ORDERED = {
