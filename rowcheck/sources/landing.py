@@ -53,7 +53,7 @@ def land_batches(batches: DataFrame, bronze_path: str, fmt: str = "parquet") ->
         land_batch(batches.limit(0), bronze_path, first=True, fmt=fmt)
         return
     first_id = first[0]["batch_id"]
-    is_first = F.col("batch_id") == F.lit(first_id)
+    is_first = F.col("batch_id").eqNullSafe(F.lit(first_id))
     land_batch(batches.filter(is_first), bronze_path, first=True, fmt=fmt)
     land_batch(batches.filter(~is_first), bronze_path, first=False, fmt=fmt)
 
