@@ -166,9 +166,10 @@ def gold_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_table(spark, data_dir, "pos_events")
     cutoff = F.lit(REFRESH_CUTOFF.isoformat()).cast("timestamp")
     path = os.path.join(new_work_dir(spark, "gold-refresh"), "gold_dq_daily_summary")
-    first = evaluate_events(bronze.filter(F.col("ingest_ts") < cutoff), F.col("ingest_ts"))
+    early = F.coalesce(F.col("ingest_ts") < cutoff, F.lit(False))
+    first = evaluate_events(bronze.filter(early), F.col("ingest_ts"))
     write_daily_summary(metrics.daily_summary(first), path)
-    later = evaluate_events(bronze.filter(F.col("ingest_ts") >= cutoff), F.col("ingest_ts"))
+    later = evaluate_events(bronze.filter(~early), F.col("ingest_ts"))
     refresh_daily_summary(spark, path, later)
     return read_daily_summary(spark, path)
 
