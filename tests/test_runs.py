@@ -115,3 +115,11 @@ def test_validate_by_table_name(spark, sf_small, tmp_path):
         spark, os.path.join(sf_small, "pos_events.parquet"), str(tmp_path), names=("v_silver", "v_violations", "v_undecided")
     )
     assert (result["silver_count"], result["violation_count"]) == (by_path["silver_count"], by_path["violation_count"])
+
+
+def test_validation_run_never_replaces_other_tables(spark, sf_small, tmp_path):
+    bronze = spark.read.parquet(os.path.join(sf_small, "pos_events.parquet"))
+    spark.range(3).createOrReplaceTempView("x_silver")
+    with pytest.raises(ValueError):
+        validation.run_validation(spark, bronze, str(tmp_path), names=("x_silver", "x_violations", "x_undecided"))
+    assert spark.table("x_silver").count() == 3
