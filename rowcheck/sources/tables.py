@@ -8,6 +8,7 @@ through the DataFrame writer, never through SQL text built from names.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -64,20 +65,25 @@ LOCAL_SCRATCH_KEY = "rowcheck.scratch.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for a job's working data: the session's ``spark.checkpoint.dir``.
-
-    On a cluster this names shared storage that survives the loss of an
-    executor. Only where it is unset (a local session) is a private folder
-    created under the system's temporary directory; it is remembered in the
-    session under ``rowcheck.scratch.dir`` so that every job of the session
-    uses the same one.
+    """The shared folder for a job's working data: the session's checkpoint folder.
+
+    This is ``spark.checkpoint.dir``, or the folder given to
+    ``setCheckpointDir``. On a cluster it must name storage that all executors
+    share; a cluster session without one is refused, because files written to
+    each machine's own disk would be missing from later reads. Only a local
+    session gets a private folder, remembered under ``rowcheck.scratch.dir`` so
+    that every job of the session uses the same one.
     """
+    context = spark.sparkContext
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or context.getConf().get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
         or spark.conf.get(LOCAL_SCRATCH_KEY, None)
     )
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="rowcheck-")
         spark.conf.set(LOCAL_SCRATCH_KEY, root)
     return root
