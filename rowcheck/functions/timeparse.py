@@ -35,6 +35,13 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
+def utc_text(ts: Column) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` text in UTC, with its fraction of a second if it has one."""
+    seconds = F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast("string")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -94,3 +94,27 @@ def test_init_and_append_generated_batches(spark, sf_small, tmp_path):
     assert bronze.select("batch_id").distinct().count() == 3
     landing.init_bronze_with_generated(spark, catalog, path, n=500)
     assert landing.read_bronze(spark, path).count() == 500
+
+
+def test_a_new_fault_damages_any_table(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "lineitem.parquet")).select("l_orderkey", "l_linenumber", "l_discount")
+    tripled = faults.Fault("TRIPLED", "l_discount", lambda value, seed, key: value * 3 + 1, "DISCOUNT_RANGE")
+    out = faults.inject_faults(lines, 0.3, seed=2, faults=[tripled], label_col="planted")
+    assert out.columns == [*lines.columns, "planted"] and out.schema["l_discount"] == lines.schema["l_discount"]
+    assert out.filter((F.col("planted") == "TRIPLED") != (F.col("l_discount") >= 1)).count() == 0
+    share = out.filter("planted IS NOT NULL").count() / lines.count()
+    assert 0.25 < share < 0.35
+
+
+def test_times_are_utc_text_and_other_text_stays(spark, sf_small):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        late = faults.moved_back(5)
+        rows = spark.createDataFrame([("2025-03-20T12:00:00+02:00",), ("not-a-time",), (None,)], "t string")
+        assert [r[0] for r in rows.select(late(F.col("t"), 1, F.lit(1))).collect()] == ["2025-03-15 10:00:00", "not-a-time", None]
+        catalog = spark.read.parquet(os.path.join(sf_small, "sku_catalog.parquet"))
+        at = dt.datetime(2025, 4, 1, 12, tzinfo=dt.timezone.utc)
+        batch = faults.generate_events(spark, catalog, n=5, bad_rate=0, at=at)
+        assert {r.event_time for r in batch.collect()} == {"2025-04-01 12:00:00"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
