@@ -224,3 +224,27 @@ def batch_touched_dates(parsed: DataFrame) -> DataFrame:
         "rows",
         F.datediff(utc_date(F.col("batch_ingest_ts")), F.col("business_date")).alias("days_before_arrival"),
     )
+
+
+def late_arrival_backlog(evaluated: DataFrame, publications: DataFrame) -> DataFrame:
+    """Per business date, the events that arrived after its summary was first and last published.
+
+    ``publications`` holds ``business_date`` and ``published_at``, one row per
+    publication. Events are counted per date and arrival first, so only those few
+    counts meet the publications.
+    """
+    published = publications.groupBy(F.col("business_date").alias("published_date")).agg(
+        F.min("published_at").alias("first_published_at"), F.max("published_at").alias("last_published_at")
+    )
+    arrivals = with_business_date(evaluated).groupBy("business_date", "ingest_ts").agg(*status_counts())
+    missed = lambda since, events: F.coalesce(F.sum(F.when(F.col("ingest_ts") > F.col(since), F.col(events))), F.lit(0))
+    return (
+        arrivals.join(published, F.col("business_date").eqNullSafe(F.col("published_date")), "left")
+        .groupBy("business_date", "first_published_at", "last_published_at")
+        .agg(
+            F.sum("total_events").alias("total_events"),
+            missed("first_published_at", "total_events").alias("backlog_events"),
+            missed("first_published_at", "invalid_events").alias("backlog_invalid_events"),
+            missed("last_published_at", "total_events").alias("open_events"),
+        )
+    )

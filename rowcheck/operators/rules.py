@@ -14,6 +14,7 @@ serves batch tables and streams.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcheck import retail
-from rowcheck.functions.timeparse import parse_instant
+from rowcheck.functions.timeparse import EVENT_TIME_PATTERN, parse_instant
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,10 @@ def as_of_column(as_of: AsOf) -> Column:
         if as_of.tzinfo is None:
             as_of = as_of.replace(tzinfo=dt.timezone.utc)
         return F.lit(as_of.isoformat()).cast("timestamp")
-    return parse_instant(F.lit(str(as_of)))
+    if not re.match(EVENT_TIME_PATTERN, as_of):
+        raise ValueError(f"not an instant: {as_of!r}; give a date and a time, such as 2025-05-01T00:00:00Z")
+    instant = dt.datetime.fromisoformat(as_of)
+    return as_of_column(instant)
 
 
 def missing_required(*columns: str) -> Column:

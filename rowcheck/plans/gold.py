@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowcheck import retail
 from rowcheck.operators import metrics, reports, trends
 from rowcheck.operators.rules import violation_rows, with_event_ts
+from rowcheck.sources.tables import read_table
 from rowcheck.plans.common import bronze, evaluated_bronze
 
 
@@ -113,6 +114,8 @@ def violations_for_date_reason(
     (newest date first on ties), found with a one-row top-k.
     """
     evaluated = evaluated_bronze(spark, data_dir)
+    if business_date is not None and violation_reasons is None:
+        raise ValueError("a cell needs violation_reasons as well as its business date")
     if violation_reasons is None:
         cell = (
             metrics.daily_by_rule(evaluated)
@@ -151,3 +154,8 @@ def month_over_month_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days whose invalid percentage is far above the store's recent level."""
     return trends.store_anomalies(store_daily_quality(spark, data_dir))
+
+
+def late_arrival_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that published daily summaries lack, per business date, to size restatements."""
+    return metrics.late_arrival_backlog(evaluated_bronze(spark, data_dir), read_table(spark, data_dir, "gold_publish_log"))

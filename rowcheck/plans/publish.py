@@ -5,17 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcheck.operators import metrics
 from rowcheck.operators.metrics import rate, with_business_date
 from rowcheck.operators.rules import evaluate_events
 from rowcheck.plans.common import evaluated_bronze
-from rowcheck.sources.tables import materialize, new_work_dir, read_table, run_concurrently, use_utc
+from rowcheck.sources.tables import materialize, new_work_dir, point_table, read_table, run_concurrently, use_utc
 
-GOLD_TABLES = ["gold_dq_daily_summary", "gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"]
 DAILY_SUMMARY_COLUMNS = [
     "business_date", "total_events", "valid_events", "invalid_events", "undecided_events", "invalid_rate"
 ]
@@ -61,100 +61,86 @@ def split_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_gold(evaluated: DataFrame, gold_dir: str) -> dict[str, str]:
-    """Write the four Gold tables under ``gold_dir``, replacing earlier contents.
+def publish_gold(evaluated: DataFrame, gold_dir: str, as_tables: bool = False) -> dict[str, DataFrame]:
+    """Write the four Gold tables under ``gold_dir``, replacing earlier contents, and return them as stored.
 
     The rollup is stored once under the session's checkpoint folder (shared
     storage on a cluster), so the four writes read the small aggregate rather
-    than recomputing it from Bronze. Daily tables are stored by business date.
+    than recomputing it from Bronze. With ``as_tables`` the catalog tables of
+    the same names show the new files. Without events the tables are empty.
     """
-    rollup = materialize(gold_rollup(evaluated), "gold-rollup")
-    paths = {name: os.path.join(gold_dir, name) for name in GOLD_TABLES}
-
-    def write(name: str, df: DataFrame) -> None:
-        if "business_date" in df.columns:
-            # One file per date: Gold rows of a date are few, and the rewrite of a date touches one file.
-            df.repartition("business_date").write.mode("overwrite").partitionBy("business_date").parquet(paths[name])
-        else:
-            df.write.mode("overwrite").parquet(paths[name])
-
-    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in split_rollup(rollup).items()])
-    return paths
+    spark = evaluated.sparkSession
+    grains = split_rollup(materialize(gold_rollup(evaluated), "gold-rollup"))
+    paths = {name: os.path.join(gold_dir, name) for name in grains}
+    run_concurrently([lambda n=n, d=d: d.write.mode("overwrite").parquet(paths[n]) for n, d in grains.items()])
+    if as_tables:
+        for name, df in grains.items():
+            point_table(spark, name, paths[name], df.schema)
+    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in grains.items()}
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the four Gold tables from one pass over Bronze; report rows and events per table."""
-    paths = publish_gold(evaluated_bronze(spark, data_dir), os.path.join(new_work_dir(spark, "gold"), "gold"))
-    event_column = {
-        "gold_dq_daily_summary": "invalid_events",
-        "gold_dq_daily_by_rule": "violation_count",
-        "gold_dq_worst_stores": "invalid_events",
-        "gold_dq_worst_skus": "invalid_events",
-    }
+    stored = publish_gold(evaluated_bronze(spark, data_dir), os.path.join(new_work_dir(spark, "gold"), "gold"))
     reports = [
-        spark.read.parquet(paths[name]).agg(
+        table.agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias("event_count"),
+            F.coalesce(F.sum("violation_count" if name == "gold_dq_daily_by_rule" else "invalid_events"), F.lit(0)).alias("event_count"),
         )
-        for name, col in event_column.items()
+        for name, table in stored.items()
     ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, reports)
 
 
 SUMMARY_STORED_SCHEMA = (
     "total_events bigint, valid_events bigint, invalid_events bigint, undecided_events bigint, "
-    "invalid_rate double, business_date date"
+    "batches array<string>, business_date date"
 )
 
 
-def write_daily_summary(summary: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store a daily summary partitioned by business date, one file per date."""
-    (
-        summary.select(*DAILY_SUMMARY_COLUMNS[1:], "business_date")
-        .repartition("business_date")
-        .write.mode(mode)
-        .partitionBy("business_date")
-        .parquet(path)
-    )
+def _batch_counts(evaluated: DataFrame) -> DataFrame:
+    """Status counts per business date and landing batch, stored, in the shape of the stored summary."""
+    counts = with_business_date(evaluated).groupBy("business_date", "batch_id").agg(*metrics.status_counts())
+    return materialize(counts.withColumn("batches", F.array("batch_id")), "batch-counts")
+
+
+def _write_dates(counts: DataFrame, path: str, overwrite: str) -> None:
+    """Add up ``counts`` per business date and store them, one file per date."""
+    sums = [F.sum(c).alias(c) for c in DAILY_SUMMARY_COLUMNS[1:5]]
+    batches = F.array_sort(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches")
+    daily = materialize(counts.groupBy("business_date").agg(*sums, batches), "daily-summary")
+    writer = daily.repartition("business_date").write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer.partitionBy("business_date").parquet(path)
+
+
+def store_daily_summary(evaluated: DataFrame, path: str) -> None:
+    """Store the daily summary of ``evaluated`` rows, replacing earlier contents."""
+    _write_dates(_batch_counts(evaluated), path, "static")
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_STORED_SCHEMA).parquet(path).select(*DAILY_SUMMARY_COLUMNS)
+    stored = spark.read.schema(SUMMARY_STORED_SCHEMA).parquet(path)
+    return stored.withColumn("invalid_rate", rate("invalid_events", "total_events")).select(*DAILY_SUMMARY_COLUMNS)
 
 
 def refresh_daily_summary(spark: SparkSession, summary_path: str, new_evaluated: DataFrame) -> None:
     """Fold newly landed, evaluated rows into a stored daily summary, rewriting only touched dates.
 
     Counts are additive because a row's verdict depends on that row alone
-    (lateness is judged against its own arrival). The new rows are
-    aggregated per date, added to the stored rows of just those dates, and
-    the merged rows replace those date partitions (dynamic partition
-    overwrite); every other date keeps its stored files. The merge is stored
-    once before the overwrite so the job never reads the partitions it is
-    replacing. Each batch must be folded in once.
+    (lateness is judged against its own arrival). Every stored date names the
+    batches that it includes, and a batch that a date includes is not added to it
+    again, so a refresh that failed or ran twice can simply be repeated. The new
+    rows are read once; dates that they do not touch keep their files.
     """
-    delta = metrics.daily_summary(new_evaluated).drop("invalid_rate")
-    touched = delta.select("business_date")
-    stored = read_daily_summary(spark, summary_path).drop("invalid_rate")
-    stored_touched = stored.join(touched, stored["business_date"].eqNullSafe(touched["business_date"]), "left_semi")
-    counts = ["total_events", "valid_events", "invalid_events", "undecided_events"]
-    merged = (
-        stored_touched.unionByName(delta)
-        .groupBy("business_date")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
-        .withColumn("invalid_rate", rate("invalid_events", "total_events"))
-    )
-    merged = materialize(merged, "gold-refresh-merge")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_daily_summary(merged, summary_path, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    new = _batch_counts(new_evaluated)
+    touched = new.select(F.col("business_date").alias("touched")).distinct()
+    stored = spark.read.schema(SUMMARY_STORED_SCHEMA).parquet(summary_path)
+    stored = stored.join(touched, F.col("business_date").eqNullSafe(F.col("touched")), "left_semi")
+    included = stored.select(F.col("business_date").alias("in_date"), F.explode("batches").alias("in_batch"))
+    known = F.col("business_date").eqNullSafe(F.col("in_date")) & (F.col("batch_id") == F.col("in_batch"))
+    fresh = new.join(included, known, "left_anti").drop("batch_id")
+    _write_dates(stored.unionByName(fresh), summary_path, "dynamic")
 
 
 REFRESH_CUTOFF = dt.datetime(2025, 4, 15, tzinfo=dt.timezone.utc)
@@ -168,7 +154,7 @@ def gold_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "gold-refresh"), "gold_dq_daily_summary")
     early = F.coalesce(F.col("ingest_ts") < cutoff, F.lit(False))
     first = evaluate_events(bronze.filter(early), F.col("ingest_ts"))
-    write_daily_summary(metrics.daily_summary(first), path)
+    store_daily_summary(first, path)
     later = evaluate_events(bronze.filter(~early), F.col("ingest_ts"))
     refresh_daily_summary(spark, path, later)
     return read_daily_summary(spark, path)
@@ -185,7 +171,7 @@ def export_summary_csv(evaluated: DataFrame, path: str) -> None:
 
     Both come from one aggregate per (date, reasons): reason counts are its
     invalid rows, the day's KPIs its sums over the day, so Bronze is read
-    once (the two uses share the aggregate's shuffle). All rows of a date go
+    once. All rows of a date go
     to the same file, largest count first, so a file never splits a day.
     Reasons holding a comma are quoted by the CSV writer.
     """
@@ -195,15 +181,14 @@ def export_summary_csv(evaluated: DataFrame, path: str) -> None:
         .agg(*metrics.status_counts())
         .filter(F.col("business_date").isNotNull())
     )
-    kpis = (
-        per_reason.groupBy("business_date")
-        .agg(F.sum("total_events").alias("total_events"), F.sum("invalid_events").alias("invalid_events"))
+    day = Window.partitionBy("business_date")
+    rows = (
+        per_reason.withColumn("violation_count", F.col("invalid_events"))
+        .withColumn("total_events", F.sum("total_events").over(day))
+        .withColumn("invalid_events", F.sum("violation_count").over(day))
         .withColumn("invalid_rate", rate("invalid_events", "total_events"))
+        .filter(F.col("violation_count") > 0)
     )
-    by_rule = per_reason.filter(F.col("invalid_events") > 0).select(
-        "business_date", "violation_reasons", F.col("invalid_events").alias("violation_count")
-    )
-    rows = by_rule.join(kpis, "business_date")
     (
         rows.repartition("business_date")
         .sortWithinPartitions(F.desc("business_date"), F.desc("violation_count"), "violation_reasons")

@@ -215,7 +215,9 @@ STORE_ANOMALY_THRESHOLDS_SQL = f"""WITH d AS ({STORE_DAILY_QUALITY_SQL}),
 s AS (SELECT * FROM d WHERE store_id IS NOT NULL AND business_date IS NOT NULL),
 b AS (
   SELECT a.store_id, a.business_date, a.invalid_rate,
-         count(o.business_date) AS base_days, avg(o.invalid_rate) AS m, stddev_samp(o.invalid_rate) AS sd
+         count(o.business_date) AS base_days, 
+         CASE WHEN min(o.invalid_rate) = max(o.invalid_rate) THEN min(o.invalid_rate) ELSE avg(o.invalid_rate) END AS m,
+         stddev_samp(o.invalid_rate) AS sd
   FROM s a LEFT JOIN s o ON o.store_id = a.store_id
     AND o.business_date BETWEEN a.business_date - INTERVAL 7 DAY AND a.business_date - INTERVAL 1 DAY
   GROUP BY a.store_id, a.business_date, a.invalid_rate
@@ -597,3 +599,13 @@ SELECT coalesce(c.dq_status, d.dq_status) AS dq_status, coalesce(c.violation_rea
        CAST(coalesce(c.n, 0) AS BIGINT) AS current_rows, CAST(coalesce(d.n, 0) AS BIGINT) AS candidate_rows,
        CAST(coalesce(d.n, 0) - coalesce(c.n, 0) AS BIGINT) AS change
 FROM c FULL JOIN d ON c.dq_status = d.dq_status AND c.violation_reasons = d.violation_reasons"""
+
+LATE_ARRIVAL_BACKLOG_SQL = f"""WITH {_EVAL},
+p AS (SELECT business_date, min(published_at) AS a, max(published_at) AS z FROM gold_publish_log GROUP BY business_date)
+SELECT e.business_date, any_value(timezone('UTC', p.a)) AS first_published_at, any_value(timezone('UTC', p.z)) AS last_published_at,
+       CAST(count(*) AS BIGINT) AS total_events,
+       CAST(count(*) FILTER (WHERE e.ingest_ts > p.a) AS BIGINT) AS backlog_events,
+       CAST(count(*) FILTER (WHERE e.ingest_ts > p.a AND e.dq_status = 'invalid') AS BIGINT) AS backlog_invalid_events,
+       CAST(count(*) FILTER (WHERE e.ingest_ts > p.z) AS BIGINT) AS open_events
+FROM evaluated e LEFT JOIN p ON e.business_date IS NOT DISTINCT FROM p.business_date
+GROUP BY e.business_date"""

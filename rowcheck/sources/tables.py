@@ -48,6 +48,23 @@ def write_path(df: DataFrame, path: str, mode: str = "overwrite", partition_by=N
     writer.save(path)
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Make the catalog table ``name`` show the Parquet files in ``path``.
+
+    Only a table that already stands for files elsewhere is replaced; dropping it
+    removes its catalog entry, never its files.
+    """
+    refuse_managed_table(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
+def refuse_managed_table(spark: SparkSession, name: str) -> None:
+    """Raise if ``name`` is a view or a table that owns its files."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name!r} exists and is not an external table; not replacing it")
+
+
 def run_concurrently(tasks) -> list:
     """Run independent Spark actions from parallel threads, so their jobs share the cluster.
 

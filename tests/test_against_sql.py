@@ -28,6 +28,7 @@ CASES = {
     "week_over_week_quality": (gold.week_over_week_quality, sql_checks.WEEK_OVER_WEEK_QUALITY_SQL),
     "month_over_month_quality": (gold.month_over_month_quality, sql_checks.MONTH_OVER_MONTH_QUALITY_SQL),
     "store_anomaly_thresholds": (gold.store_anomaly_thresholds, sql_checks.STORE_ANOMALY_THRESHOLDS_SQL),
+    "late_arrival_backlog": (gold.late_arrival_backlog, sql_checks.LATE_ARRIVAL_BACKLOG_SQL),
     "gold_publish": (publish.gold_publish, sql_checks.GOLD_PUBLISH_SQL),
     "gold_refresh_incremental": (publish.gold_refresh_incremental, sql_checks.GOLD_REFRESH_INCREMENTAL_SQL),
     "summary_export": (publish.summary_export, sql_checks.SUMMARY_EXPORT_SQL),

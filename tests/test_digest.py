@@ -20,13 +20,14 @@ def lines_df(spark, files: dict[str, str]):
     return spark.createDataFrame(rows, "file_name string, line_no int, line string")
 
 
-# A made-up summary export for the test (the shape a daily export has).
+# An export made up for the test: two dates out of order, and a tie that the earlier line wins.
 SAMPLE = (
     "business_date,violation_reasons,violation_count\n"
-    "2026-01-01,MISSING_REQUIRED_FIELDS,61\n"
-    "2026-01-01,NEGATIVE_PRICE,31\n"
-    "2026-01-01,QUANTITY_SPIKE,24\n"
-    "2025-12-27,LATE_EVENT_TIME,29"
+    "2025-04-03,QUANTITY_SPIKE,17\n"
+    "2025-04-02,LATE_EVENT_TIME,8\n"
+    "2025-04-03,MISSING_REQUIRED_FIELDS,17\n"
+    "2025-04-03,NEGATIVE_PRICE,40\n"
+    "2025-04-02,QUANTITY_SPIKE,2"
 )
 
 
@@ -49,10 +50,10 @@ def test_global_digest_matches_sample(sample):
     _, files, rows = sample
     got = {r["file_name"]: r for r in digest.incident_digest(files, rows).collect()}
     assert got["sample.csv"]["digest"] == (
-        "business_date: 2026-01-01\n- MISSING_REQUIRED_FIELDS: 61\n- NEGATIVE_PRICE: 31\n"
-        "- LATE_EVENT_TIME: 29\n- QUANTITY_SPIKE: 24"
+        "business_date: 2025-04-03\n- NEGATIVE_PRICE: 40\n- QUANTITY_SPIKE: 17\n"
+        "- MISSING_REQUIRED_FIELDS: 17\n- LATE_EVENT_TIME: 8\n- QUANTITY_SPIKE: 2"
     )
-    assert got["sample.csv"]["top_lines"] == 4
+    assert got["sample.csv"]["top_lines"] == 5
     assert got["kpis.csv"]["digest"] == "business_date: 2026-01-02\n- QUANTITY_SPIKE: 5\nkpi total_events: 100"
     assert "no_reason.csv" not in got
 
@@ -61,14 +62,14 @@ def test_top_two_and_hints(sample):
     _, files, rows = sample
     top2 = digest.top_reasons(rows, 2)
     got = {r["file_name"]: r for r in digest.incident_digest(files, rows, top_n=2).collect()}
-    assert got["sample.csv"]["digest"].splitlines()[1:] == ["- MISSING_REQUIRED_FIELDS: 61", "- NEGATIVE_PRICE: 31"]
+    assert got["sample.csv"]["digest"].splitlines()[1:] == ["- NEGATIVE_PRICE: 40", "- QUANTITY_SPIKE: 17"]
     hints = {r["file_name"]: (r["lateness_hint"], r["schema_hint"]) for r in digest.triage_hints(files, top2).collect()}
-    assert hints["sample.csv"] == (False, True)
+    assert hints["sample.csv"] == (False, False)
     all_hints = {
         r["file_name"]: (r["lateness_hint"], r["schema_hint"])
         for r in digest.triage_hints(files, digest.top_reasons(rows)).collect()
     }
-    assert all_hints["sample.csv"] == (True, True)
+    assert all_hints["sample.csv"] == (True, False)
     assert all_hints["rule_cnt.csv"] == (True, True)
 
 
@@ -78,19 +79,19 @@ def test_per_date_digests(sample):
         (r["file_name"], r["business_date"]): r["digest"]
         for r in digest.incident_digest_per_date(files, rows).collect()
     }
-    assert got[("sample.csv", dt.date(2026, 1, 1))].splitlines()[1:] == [
-        "- MISSING_REQUIRED_FIELDS: 61",
-        "- NEGATIVE_PRICE: 31",
-        "- QUANTITY_SPIKE: 24",
+    assert got[("sample.csv", dt.date(2025, 4, 3))].splitlines()[1:] == [
+        "- NEGATIVE_PRICE: 40",
+        "- QUANTITY_SPIKE: 17",
+        "- MISSING_REQUIRED_FIELDS: 17",
     ]
-    assert got[("sample.csv", dt.date(2025, 12, 27))] == "business_date: 2025-12-27\n- LATE_EVENT_TIME: 29"
+    assert got[("sample.csv", dt.date(2025, 4, 2))] == "business_date: 2025-04-02\n- LATE_EVENT_TIME: 8\n- QUANTITY_SPIKE: 2"
     assert not any(f == "rule_cnt.csv" for f, _ in got)
 
 
 def test_dates_kpis_and_rejects(sample):
     lines, files, rows = sample
     dates = {r["file_name"]: (r["digest_date"], r["date_source"]) for r in digest.digest_dates(files, rows).collect()}
-    assert dates["sample.csv"] == (dt.date(2026, 1, 1), "file")
+    assert dates["sample.csv"] == (dt.date(2025, 4, 3), "file")
     assert dates["rule_cnt.csv"] == (digest.DEFAULT_AS_OF_DATE, "as_of")
     forced = digest.digest_dates(files, rows, business_date="2026-02-02").collect()
     assert {(r["digest_date"], r["date_source"]) for r in forced} == {(dt.date(2026, 2, 2), "argument")}
@@ -140,10 +141,11 @@ def test_read_export_files_round_trip(spark, tmp_path):
     lines = summary_csv.read_export_lines(spark, str(folder))
     rows = summary_csv.load_summary_rows(lines).collect()
     assert sorted((r["line_no"], r["reason"], r["violation_count"]) for r in rows) == [
-        (2, "MISSING_REQUIRED_FIELDS", 61),
-        (3, "NEGATIVE_PRICE", 31),
-        (4, "QUANTITY_SPIKE", 24),
-        (5, "LATE_EVENT_TIME", 29),
+        (2, "QUANTITY_SPIKE", 17),
+        (3, "LATE_EVENT_TIME", 8),
+        (4, "MISSING_REQUIRED_FIELDS", 17),
+        (5, "NEGATIVE_PRICE", 40),
+        (6, "QUANTITY_SPIKE", 2),
     ]
 
 

@@ -35,7 +35,7 @@ def test_validation_run_refuses_input_name(spark, sf_small, tmp_path):
 
 def test_gold_publish_reconciles(spark, sf_small):
     report = {r["table_name"]: r for r in publish.gold_publish(spark, sf_small).collect()}
-    assert set(report) == set(publish.GOLD_TABLES)
+    assert set(report) == {"gold_dq_daily_summary", "gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"}
     invalid = {r["event_count"] for r in report.values()}
     assert len(invalid) == 1
 
@@ -94,7 +94,7 @@ def test_refresh_rewrites_only_touched_dates(spark, sf_small, tmp_path):
     cutoff = F.lit("2025-04-15T00:00:00+00:00").cast("timestamp")
     path = str(tmp_path / "daily")
     first = evaluate_events(bronze.filter(F.col("ingest_ts") < cutoff), F.col("ingest_ts"))
-    publish.write_daily_summary(metrics.daily_summary(first), path)
+    publish.store_daily_summary(first, path)
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("business_date=")}
     later = evaluate_events(bronze.filter(F.col("ingest_ts") >= cutoff), F.col("ingest_ts"))
     touched = {
@@ -106,6 +106,9 @@ def test_refresh_rewrites_only_touched_dates(spark, sf_small, tmp_path):
     untouched = set(before) - touched
     assert untouched and all(before[d] == after[d] for d in untouched)
     assert any(before.get(d) != after[d] for d in touched)
+    once = publish.read_daily_summary(spark, path).orderBy("business_date").collect()
+    publish.refresh_daily_summary(spark, path, later)
+    assert publish.read_daily_summary(spark, path).orderBy("business_date").collect() == once
 
 
 def test_validate_by_table_name(spark, sf_small, tmp_path):
@@ -123,3 +126,52 @@ def test_validation_run_never_replaces_other_tables(spark, sf_small, tmp_path):
     with pytest.raises(ValueError):
         validation.run_validation(spark, bronze, str(tmp_path), names=("x_silver", "x_violations", "x_undecided"))
     assert spark.table("x_silver").count() == 3
+
+
+def test_validation_refuses_to_replace_its_input(spark, sf_small, tmp_path):
+    path = str(tmp_path / "bronze")
+    spark.read.parquet(os.path.join(sf_small, "pos_events.parquet")).limit(50).write.parquet(path)
+    spark.catalog.createTable("own_bronze", path=path, source="parquet")
+    names = ("OWN_Bronze", "own_violations", "own_undecided")
+    with pytest.raises(ValueError, match="input"):
+        validation.validate_table(spark, "own_bronze", str(tmp_path / "out"), names=names)
+    for source in ("own_bronze", path):
+        with pytest.raises(ValueError, match="folder"):
+            validation.validate_table(spark, source, os.path.join(path, "out"), names=("a1", "a2", "a3"))
+    assert spark.table("own_bronze").count() == 50
+
+
+def test_gold_tables_by_name_hold_the_last_publication_only(spark, sf_small, tmp_path):
+    from rowcheck.operators.rules import evaluate_events
+
+    bronze = spark.read.parquet(os.path.join(sf_small, "pos_events.parquet"))
+    evaluated = evaluate_events(bronze, F.col("ingest_ts"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        publish.publish_gold(evaluated, str(tmp_path), as_tables=True)
+        assert spark.table("gold_dq_worst_stores").count() > 0
+        valid = evaluated.filter("dq_status = 'valid' AND event_ts < TIMESTAMP'2025-03-20 00:00:00'")
+        publish.publish_gold(valid, str(tmp_path), as_tables=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert spark.sql("SELECT sum(total_events) FROM gold_dq_daily_summary").first()[0] == valid.count()
+    for name in ("gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"):
+        assert spark.table(name).count() == 0
+
+
+def test_parameters_that_name_no_instant_or_cell_are_refused(spark, sf_small):
+    from rowcheck.operators.rules import as_of_column
+    from rowcheck.plans import gold
+
+    for text in ("2025-05-01", "yesterday", "2025-13-01T00:00:00"):
+        with pytest.raises(ValueError):
+            as_of_column(text)
+    with pytest.raises(ValueError):
+        gold.violations_for_date_reason(spark, sf_small, business_date="2025-03-10")
+
+
+def test_a_constant_rate_is_no_anomaly(spark):
+    from rowcheck.operators.trends import store_anomalies
+
+    days = spark.range(9).selectExpr("1 AS store_id", "date_add(DATE'2025-03-01', CAST(id AS INT)) AS business_date", "300.0D / 7 AS invalid_rate")
+    assert store_anomalies(days).filter("is_anomaly").count() == 0
