@@ -104,10 +104,12 @@ def canonical_turns(records: DataFrame, record_col: str, layouts: Sequence[Layou
         known = [layout for layout in layouts if layout.fingerprint == own]
         return known[0].turns(lambda field, _: record[field]) if known else F.lit(None)
     value = F.try_parse_json(record)
-    own = F.sha2(F.regexp_replace(F.schema_of_variant(value), r"(: )?\b(?!OBJECT|ARRAY)[A-Z]+(\([0-9,]+\))?(?=[,>])", ""), 256)
+    scalar_types = r"(: )?\b(?!OBJECT|ARRAY)[A-Z]+(\([0-9,]+\))?(?=[,>])"
+    own = F.sha2(F.regexp_replace(F.schema_of_variant(value), scalar_types, ""), 256)
     turns = F.lit(None)
+    read = lambda field, as_type: F.variant_get(value, f"$.{field}", as_type)
     for layout in reversed(layouts):
-        turns = F.when(own == layout.fingerprint, layout.turns(lambda f, t: F.variant_get(value, f"$.{f}", t))).otherwise(turns)
+        turns = F.when(own == layout.fingerprint, layout.turns(read)).otherwise(turns)
     return turns
 
 
@@ -136,7 +138,9 @@ def template(turns: Column, trained_role: str = TRAINED_ROLE) -> Column:
         opening = F.concat(F.lit(START), _role_line(t.role), F.lit("\n"))
         piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
         return F.array(
-            piece(opening, F.lit(False)), piece(escape(t.text), t.role == trained_role), piece(F.lit(f"{END}\n"), F.lit(False))
+            piece(opening, F.lit(False)),
+            piece(escape(t.text), t.role == trained_role),
+            piece(F.lit(f"{END}\n"), F.lit(False)),
         )
 
     return F.flatten(F.transform(turns, stretches))
@@ -173,7 +177,8 @@ def gather_conversations(rows: DataFrame, id_col: str = "conv_id", turn_col: str
     text, so reruns agree, and repeated rows stay repeated turns.
     """
     one = F.struct(F.col(turn_col).alias("turn"), F.col("role").alias("role"), F.col("text").alias("content"))
-    messages = F.transform(F.sort_array(F.collect_list(one)), lambda m: F.struct(m.content.alias("content"), m.role.alias("role")))
+    message = lambda m: F.struct(m.content.alias("content"), m.role.alias("role"))
+    messages = F.transform(F.sort_array(F.collect_list(one)), message)
     return rows.groupBy(F.col(id_col)).agg(F.struct(messages.alias("messages")).alias("record"))
 
 

@@ -25,7 +25,9 @@ WINDOWS_PER_PASS = 200_000
 MATCHES = "n_words long, starts array<long>, ends array<long>, items array<string>"
 
 
-def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
+def item_windows(
+    items: DataFrame, id_col: str = "item_id", text_col: str = "text", width: int = WINDOW_WORDS
+) -> DataFrame:
     """Distinct ``item`` and ``window``: each run of ``width`` words, or all words of a shorter item that has any."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,7 +105,9 @@ def _joined(parts: list[Column]) -> Column:
     return join.asNondeterministic()(parts[0].n_words, *together)
 
 
-def with_matches(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", width: int = WINDOW_WORDS) -> tuple[DataFrame, str]:
+def with_matches(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", width: int = WINDOW_WORDS
+) -> tuple[DataFrame, str]:
     """``docs`` with one more struct column, and that column's name.
 
     It holds the number of words, the starts and ends (in words) of the

@@ -132,7 +132,8 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
             yield pd.DataFrame({"lang": lang, "bucket": used, "n": seen[used]})
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    counts = labelled.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    counts = labelled.mapInPandas(count, "lang string, bucket int, n long")
+    counts = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(set(counts["lang"]))
     table = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     table[counts["bucket"], np.searchsorted(np.array(languages, object), counts["lang"])] = counts["n"]
@@ -173,12 +174,15 @@ def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PEN
     if not model.languages:
         return [(UNKNOWN, 0.0, [], []) for _ in texts]
     words = cut_words(texts)
-    scores = np.add.reduceat(model.trigram_scores[words.trigrams], words.first) if len(words.first) else np.zeros((0, len(model.languages)))
+    n_langs = len(model.languages)
+    scores = np.zeros((0, n_langs))
+    if len(words.first):
+        scores = np.add.reduceat(model.trigram_scores[words.trigrams], words.first)
     allowed = model.uses_script[words.scripts]
     scores = np.where(allowed, scores, np.where(allowed.any(1), -1e4, 0.0)[:, None]).astype(np.float32)
     path = decode(scores, words.per_text, penalty)
     owner = np.repeat(np.arange(len(texts)), words.per_text)
-    letters = np.bincount(owner * len(model.languages) + path, words.lengths, len(texts) * len(model.languages)).reshape(len(texts), -1)
+    letters = np.bincount(owner * n_langs + path, words.lengths, len(texts) * n_langs).reshape(len(texts), n_langs)
     fresh = np.ones(len(path), bool)
     fresh[1:] = (path[1:] != path[:-1]) | (owner[1:] != owner[:-1])
     spans = np.flatnonzero(fresh)
@@ -187,9 +191,10 @@ def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PEN
     result = []
     for k, own in enumerate(letters):
         at = spans[cuts[k] : cuts[k + 1]]
-        main = int(own.argmax())
-        known = len(at) > 0
-        result.append((names[main] if known else UNKNOWN, own[main] / own.sum() if known else 0.0, names[path[at]].tolist(), words.starts[at].tolist()))
+        main, share = UNKNOWN, 0.0
+        if len(at):
+            main, share = names[own.argmax()], own.max() / own.sum()
+        result.append((main, share, names[path[at]].tolist(), words.starts[at].tolist()))
     return result
 
 

@@ -111,7 +111,16 @@ def plan_source(lengths: pd.DataFrame) -> pd.DataFrame:
     return lengths.assign(whole=whole, more=more)
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = WEIGHTS, budget_share: float = BUDGET_SHARE, max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    budget_share: float = BUDGET_SHARE,
+    max_copies: int = MAX_COPIES,
+    seed: int = SEED,
+) -> DataFrame:
     """``id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` for every document.
 
     ``size`` counts the words between ASCII white space; missing and empty texts
@@ -146,7 +155,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     ranked = own.withColumn("key", F.struct("source")).withColumn("place", place)
     chosen = ranked.join(quotas, ["key", "size", "cell"])
     copies = F.col("whole") + F.when(F.col("before") + F.col("place") <= F.col("more"), 1).otherwise(0)
-    return chosen.select("id", "source", "size", "source_size", "target", F.when(F.col("size") > 0, copies).otherwise(0).alias("copies"))
+    copies = F.when(F.col("size") > 0, copies).otherwise(0).alias("copies")
+    return chosen.select("id", "source", "size", "source_size", "target", copies)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

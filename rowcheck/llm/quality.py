@@ -142,7 +142,9 @@ def vote_pattern(m: Column, rules: Sequence[VotingRule] = RULES) -> Column:
     return pattern
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray, n_rules: int, rounds: int = 200, false_alarms: float = 0.01) -> np.ndarray:
+def estimate(
+    patterns: np.ndarray, counts: np.ndarray, n_rules: int, rounds: int = 200, false_alarms: float = 0.01
+) -> np.ndarray:
     """Posterior probability of a good document for each vote pattern, by expectation-maximisation.
 
     Bad documents come in kinds that share little but being bad, such as lists
@@ -173,7 +175,9 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, n_rules: int, rounds: int
     return member[:, 0]
 
 
-def judge(docs: DataFrame, text_col: str = "text", keep_text: bool = True, rules: Sequence[VotingRule] = RULES) -> tuple[DataFrame, str]:
+def judge(
+    docs: DataFrame, text_col: str = "text", keep_text: bool = True, rules: Sequence[VotingRule] = RULES
+) -> tuple[DataFrame, str]:
     """``docs`` with one more struct column, and that column's name.
 
     The struct holds the :data:`MEASURES`, ``failed`` and ``posterior``, the

@@ -150,7 +150,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInPandas(search, "a long, b long")
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_groups(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
     """``id``, ``fingerprint`` and ``component``, the smallest id reachable over near fingerprints.
 
     Documents link where their fingerprints differ in at most ``max_bits`` bits.

@@ -52,10 +52,12 @@ class PrefixCounter:
     def __init__(self, definition: str) -> None:
         file = json.loads(definition)
         splitter = file["pre_tokenizer"] or {}
-        if file["model"]["type"] != "BPE" or file["normalizer"] or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space"):
+        byte_level = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
+        if file["model"]["type"] != "BPE" or file["normalizer"] or not byte_level:
             raise ValueError("only byte-level BPE vocabularies without a normalizer are supported")
         added = [token["content"] for token in file["added_tokens"]]
-        self.added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+        self.added = re.compile(f"({any_added})") if added else None
         self.split_any = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
         letters = _byte_letters()
         raw = lambda token: bytes(letters[c] for c in token)
@@ -197,4 +199,5 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_counts(spark, F.col("text"), path, limit).alias("found"),
     )
-    return counted.select("doc_id", "n_bytes", F.col("found.n_tokens"), (F.col("found.n_tokens") > limit).alias("over_limit"), F.col("found.fits"))
+    over = (F.col("found.n_tokens") > limit).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "found.n_tokens", over, "found.fits")

@@ -35,8 +35,14 @@ def base32_sha1(content: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def capture_headers(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """``id``, ``digest`` and ``original`` of each capture: the largest id with an equal payload of ``least_bytes`` or more."""
+def capture_headers(
+    pages: DataFrame, id_col: str, payload_col: str, least_bytes: int = LEAST_REVISIT_BYTES
+) -> DataFrame:
+    """``id``, ``digest`` and ``original`` of each capture.
+
+    The original is the largest id with an equal payload, if that has
+    ``least_bytes`` or more, and else the capture itself.
+    """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     headers = pages.select(
         F.col(id_col).cast("long").alias("id"), base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes")
@@ -46,7 +52,9 @@ def capture_headers(pages: DataFrame, id_col: str, payload_col: str, least_bytes
     return headers.join(originals, "digest", "left").withColumn("original", F.coalesce("original", "id"))
 
 
-def _record(kind: Column, capture: Column, original: Column, url: Column, digest: Column, payload: Column, date: str) -> Column:
+def _record(
+    kind: Column, capture: Column, original: Column, url: Column, digest: Column, payload: Column, date: str
+) -> Column:
     """The text of a WARC record up to its closing line ends."""
     revisit = kind == "revisit"
     answer = F.concat(
@@ -72,7 +80,14 @@ def _record(kind: Column, capture: Column, original: Column, url: Column, digest
     return F.concat(F.concat_ws(_END, *lines), F.lit(_RECORD_END), answer)
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_bytes: int = LEAST_REVISIT_BYTES) -> None:
+def write_archives(
+    pages: DataFrame,
+    path: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    payload_col: str = "html",
+    least_bytes: int = LEAST_REVISIT_BYTES,
+) -> None:
     """Write one record per capture to compressed archives in the new folder ``path``.
 
     Of captures with equal payloads the one with the largest id becomes a
@@ -82,7 +97,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """
     headers = capture_headers(pages, id_col, payload_col, least_bytes)
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    captures = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
+    captures = pages.select(
+        F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")
+    )
     total = captures.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     files = 1 + total // ARCHIVE_BYTES
     captures = captures.withColumn("digest", base32_sha1(F.col("payload")))
@@ -131,16 +148,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         size = len(payload)
                         if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                             raise ValueError(f"payload of {headers['warc-record-id']} does not match its digest")
-                    rows.append((number(headers["warc-record-id"]), headers["warc-type"], digest, size, number(headers.get("warc-refers-to"))))
+                    own, other = number(headers["warc-record-id"]), number(headers.get("warc-refers-to"))
+                    rows.append((own, headers["warc-type"], digest, size, other))
                 table = pd.DataFrame(rows, columns=["id", "type", "digest", "bytes", "refers_to"])
                 yield table.astype({"bytes": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    records = materialize(files.mapInPandas(parse, "id long, type string, digest string, bytes long, refers_to long"), "archive-headers")
-    responses = records.filter("type = 'response'").select(F.col("id").alias("refers_to"), F.col("bytes").alias("original_bytes")).distinct()
-    resolved = records.filter("type = 'revisit'").join(responses, "refers_to", "left")
+    schema = "id long, type string, digest string, bytes long, refers_to long"
+    records = materialize(files.mapInPandas(parse, schema), "archive-headers")
+    responses = records.filter("type = 'response'")
+    originals = responses.select(F.col("id").alias("refers_to"), F.col("bytes").alias("original_bytes")).distinct()
+    resolved = records.filter("type = 'revisit'").join(originals, "refers_to", "left")
     columns = ["id", "type", "digest", "bytes", "refers_to"]
-    return records.filter("type = 'response'").select(columns).union(resolved.withColumn("bytes", F.col("original_bytes")).select(columns))
+    resolved = resolved.withColumn("bytes", F.col("original_bytes"))
+    return responses.select(columns).union(resolved.select(columns))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
