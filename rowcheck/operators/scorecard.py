@@ -99,18 +99,33 @@ def threshold_sweep(
     quantity_grid: Sequence[int] = QUANTITY_GRID,
     late_days_grid: Sequence[int] = LATE_DAYS_GRID,
 ) -> DataFrame:
-    """Flagged rows, labelled rows, caught rows and recall per spike threshold and per lateness setting."""
+    """Flagged rows, labelled rows, caught rows and recall per spike threshold and per lateness setting.
+
+    A row that fails at one setting fails at all smaller ones, so each row is
+    counted once, under the largest setting at which it fails.
+    """
     as_of = as_of_column(F.col("ingest_ts") if as_of is None else as_of)
     spike_label = F.coalesce(F.col("injected_issue") == F.lit("QUANTITY_SPIKE"), F.lit(False))
     late_label = F.coalesce(F.col("injected_issue") == F.lit("LATE_EVENT_TIME"), F.lit(False))
-    aggs = [F.count_if(spike_label).alias("spike__labelled"), F.count_if(late_label).alias("late__labelled")]
-    for t in quantity_grid:
-        flag = F.coalesce(F.col("quantity") >= F.lit(int(t)), F.lit(False))
-        aggs += [F.count_if(flag).alias(f"spike_{t}__flagged"), F.count_if(flag & spike_label).alias(f"spike_{t}__caught")]
-    for d in late_days_grid:
-        flag = F.coalesce(F.col("event_ts") < as_of - F.make_dt_interval(days=F.lit(int(d))), F.lit(False))
-        aggs += [F.count_if(flag).alias(f"late_{d}__flagged"), F.count_if(flag & late_label).alias(f"late_{d}__caught")]
-    wide = parsed.agg(*aggs)
+    spike_level, late_level = F.lit(None).cast("int"), F.lit(None).cast("int")
+    for t in sorted(quantity_grid):
+        spike_level = F.when(F.col("quantity") >= F.lit(int(t)), int(t)).otherwise(spike_level)
+    for d in sorted(late_days_grid):
+        late_level = F.when(F.col("event_ts") < as_of - F.make_dt_interval(days=F.lit(int(d))), int(d)).otherwise(late_level)
+    levels = parsed.select(
+        spike_level.alias("spike_level"), late_level.alias("late_level"), spike_label.alias("spike"), late_label.alias("late")
+    )
+    counted = levels.groupBy("spike_level", "late_level", "spike", "late").agg(F.count("*").alias("n"))
+    rows_with = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0).cast("bigint"))
+    aggs = [rows_with(F.col(k)).alias(f"{k}__labelled") for k in ("spike", "late")]
+    for k, grid in (("spike", quantity_grid), ("late", late_days_grid)):
+        for setting in grid:
+            flag = F.col(f"{k}_level") >= F.lit(int(setting))
+            aggs += [
+                rows_with(flag).alias(f"{k}_{setting}__flagged"),
+                rows_with(flag & F.col(k)).alias(f"{k}_{setting}__caught"),
+            ]
+    wide = counted.agg(*aggs)
     structs = [
         F.struct(
             F.lit(retail.QUANTITY_SPIKE).alias("rule_code"),

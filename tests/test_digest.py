@@ -73,6 +73,16 @@ def test_top_two_and_hints(sample):
     assert all_hints["rule_cnt.csv"] == (True, True)
 
 
+def test_markdown_digests_link_playbooks(spark, sample, tmp_path):
+    _, files, rows = sample
+    digests = digest.incident_digest(files, rows, playbooks={"NEGATIVE_PRICE": "https://example.org/price"})
+    digest.write_markdown(digests, str(tmp_path / "digests"))
+    pages = {r.file_name: r.markdown for r in digest.read_markdown(spark, str(tmp_path / "digests")).collect()}
+    assert set(pages) == {"sample.csv", "rule_cnt.csv", "kpis.csv"}
+    assert pages["kpis.csv"] == "# Incident digest\n\nbusiness_date: 2026-01-02\n\n- QUANTITY_SPIKE: 5\n- total_events: 100"
+    assert "- late_event_time, [NEGATIVE_PRICE](https://example.org/price): 7" in pages["rule_cnt.csv"].splitlines()
+
+
 def test_per_date_digests(sample):
     _, files, rows = sample
     got = {
