@@ -107,11 +107,12 @@ def threshold_sweep(
     as_of = as_of_column(F.col("ingest_ts") if as_of is None else as_of)
     spike_label = F.coalesce(F.col("injected_issue") == F.lit("QUANTITY_SPIKE"), F.lit(False))
     late_label = F.coalesce(F.col("injected_issue") == F.lit("LATE_EVENT_TIME"), F.lit(False))
-    spike_level, late_level = F.lit(None).cast("int"), F.lit(None).cast("int")
+    spike_level = F.lit(None).cast("int")
     for t in sorted(quantity_grid):
         spike_level = F.when(F.col("quantity") >= F.lit(int(t)), int(t)).otherwise(spike_level)
-    for d in sorted(late_days_grid):
-        late_level = F.when(F.col("event_ts") < as_of - F.make_dt_interval(days=F.lit(int(d))), int(d)).otherwise(late_level)
+    # Whole days that an event is late by more than; a missing time counts as not late.
+    late_by = (F.unix_micros(as_of) - F.unix_micros("event_ts")) / F.lit(86_400_000_000)
+    late_level = F.least(F.greatest(F.ceil(late_by) - 1, F.lit(min(late_days_grid) - 1)), F.lit(max(late_days_grid)))
     levels = parsed.select(
         spike_level.alias("spike_level"), late_level.alias("late_level"), spike_label.alias("spike"), late_label.alias("late")
     )
