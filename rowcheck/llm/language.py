@@ -22,6 +22,8 @@ from rowcheck.sources.tables import read_table
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
 BUCKETS = 1 << 16
+#: Log chance that a text is forgiven before it counts as foreign to a language: about that of a 40-digit key and more.
+FORGIVEN = 200.0
 #: Characters that one step of the scoring holds in memory, a longer single text aside.
 STEP_CHARS = 1 << 22
 
@@ -103,10 +105,11 @@ def in_steps(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 @dataclass
 class LanguageModel:
-    """Log chance of each trigram, and the scripts in use, for each learned language."""
+    """Log chance of each trigram, its mean over learned texts, and the scripts in use, for each learned language."""
 
     languages: list[str]
     trigram_scores: np.ndarray  # BUCKETS x languages
+    typical: np.ndarray  # languages
     uses_script: np.ndarray  # SCRIPTS x languages
 
 
@@ -139,7 +142,11 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     table[counts["bucket"], np.searchsorted(np.array(languages, object), counts["lang"])] = counts["n"]
     trigrams, scripts = table[:BUCKETS] + 0.5, table[BUCKETS:]
     scores = np.log(trigrams / trigrams.sum(0)).astype(np.float32) if languages else trigrams
-    return LanguageModel(languages, scores, scripts >= 0.01 * scripts.sum(0).clip(1))
+    # Each trigram is judged by the others, so that a small sample does not seem to fit itself better than new texts.
+    seen = trigrams - 0.5
+    others = np.log((trigrams - (seen > 0)) / trigrams.sum(0))
+    typical = (seen * others).sum(0) / seen.sum(0).clip(1)
+    return LanguageModel(languages, scores, typical, scripts >= 0.01 * scripts.sum(0).clip(1))
 
 
 def decode(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -170,19 +177,26 @@ def decode(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PEN
 
 
 def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[tuple]:
-    """For each text: its main language, the share of its letters in it, and its spans' languages and starts."""
+    """For each text: its main language, the share of its letters in it, its spans' languages and starts, and its fit."""
     if not model.languages:
-        return [(UNKNOWN, 0.0, [], []) for _ in texts]
+        return [(UNKNOWN, 0.0, [], [], None) for _ in texts]
     words = cut_words(texts)
     n_langs = len(model.languages)
     scores = np.zeros((0, n_langs))
     if len(words.first):
         scores = np.add.reduceat(model.trigram_scores[words.trigrams], words.first)
     allowed = model.uses_script[words.scripts]
-    scores = np.where(allowed, scores, np.where(allowed.any(1), -1e4, 0.0)[:, None]).astype(np.float32)
+    known = allowed.any(1)
+    scores = np.where(allowed, scores, np.where(known, -1e4, 0.0)[:, None]).astype(np.float32)
     path = decode(scores, words.per_text, penalty)
     owner = np.repeat(np.arange(len(texts)), words.per_text)
-    letters = np.bincount(owner * n_langs + path, words.lengths, len(texts) * n_langs).reshape(len(texts), n_langs)
+
+    def per_language(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owner * n_langs + path, values * known, len(texts) * n_langs).reshape(len(texts), n_langs)
+
+    letters, all_letters = per_language(words.lengths), np.bincount(owner, words.lengths, len(texts))
+    likelihood = per_language(scores[np.arange(len(path)), path])
+    trigrams = per_language(np.diff(words.first, append=len(words.trigrams)))
     fresh = np.ones(len(path), bool)
     fresh[1:] = (path[1:] != path[:-1]) | (owner[1:] != owner[:-1])
     spans = np.flatnonzero(fresh)
@@ -191,38 +205,49 @@ def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PEN
     result = []
     for k, own in enumerate(letters):
         at = spans[cuts[k] : cuts[k + 1]]
-        main, share = UNKNOWN, 0.0
-        if len(at):
-            main, share = names[own.argmax()], own.max() / own.sum()
-        result.append((main, share, names[path[at]].tolist(), words.starts[at].tolist()))
+        if not own.any():
+            result.append((UNKNOWN, 0.0, [], [], None))
+            continue
+        main = own.argmax()
+        fit = (likelihood[k, main] + FORGIVEN) / trigrams[k, main] - model.typical[main]
+        result.append((names[main], own[main] / all_letters[k], names[path[at]].tolist(), words.starts[at].tolist(), fit))
     return result
 
 
 def languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = SWITCH_PENALTY) -> Column:
-    """A struct column for ``docs``: ``lang``, ``score``, ``span_langs`` and ``span_starts``.
+    """A struct column for ``docs``: ``lang``, ``score``, ``span_langs``, ``span_starts`` and ``fit``.
 
     ``lang`` is the language of most letters and ``score`` their share. Spans
     follow each other from the first word on; starts are character offsets.
-    Missing texts and texts without a letter are ``und`` with score 0 and no
-    spans, as are all texts if nothing was learned. Ties go to the language
-    whose name comes first.
+    Words in a script of no learned language count for none and stay in the
+    span around them. ``fit`` is the mean log chance of the trigrams in ``lang``,
+    less that of learned texts: far below 0 if the text is in another language.
+    FORGIVEN is added to the text's sum, so that a key or a name does not condemn a short text.
+    Texts without a letter of a learned script are ``und`` with score 0, no
+    spans and no fit, as are missing texts, and all texts if nothing was
+    learned. Ties go to the language whose name comes first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, span_langs array<string>, span_starts array<long>")
+    @F.pandas_udf("lang string, score double, span_langs array<string>, span_starts array<long>, fit double")
     def label(texts: pd.Series) -> pd.DataFrame:
         whole = [t or "" for t in texts]
         rows = [row for low, high in in_steps(whole) for row in identify(whole[low:high], shared.value, penalty)]
-        return pd.DataFrame(rows, columns=["lang", "score", "span_langs", "span_starts"])
+        return pd.DataFrame(rows, columns=["lang", "score", "span_langs", "span_starts", "fit"])
 
     return label.asNondeterministic()(F.col(text_col))  # so that a filter on the result does not label twice
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that have ``least`` of their letters in one learned language."""
+def in_known_language(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", least: float = 0.3, least_fit: float = -1.0
+) -> DataFrame:
+    """The rows of ``docs`` that have ``least`` of their letters in one learned language and fit it by ``least_fit``.
+
+    Both are defined at :func:`languages`.
+    """
     name = free_name(docs, "language")
     found = docs.withColumn(name, languages(docs, model, text_col))
-    return found.filter((F.col(name).lang != UNKNOWN) & (F.col(name).score >= least)).select(docs.columns)
+    return found.filter((F.col(name).score >= least) & (F.col(name).fit >= least_fit)).select(docs.columns)
 
 
 def held_out(doc_id: Column) -> Column:

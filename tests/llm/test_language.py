@@ -28,7 +28,7 @@ def test_decoding_equals_trying_all_paths():
 
 def test_mixed_text_is_cut_into_spans(model):
     text = f"{ENGLISH}. {GERMAN} {GERMAN}: {GREEK}"
-    (main, share, langs, starts), = language.identify([text], model)
+    (main, share, langs, starts, _), = language.identify([text], model)
     assert (main, langs) == ("de", ["en", "de", "el"])
     assert starts == [0, text.index(GERMAN), text.index(GREEK)] and 0.3 < share < 0.7
 
@@ -44,6 +44,18 @@ def test_texts_without_a_letter_are_undetermined(spark, model, texts):
     assert kept.columns == docs.columns and kept.count() < docs.count()
 
 
+def test_only_texts_in_learned_languages_stay(spark, data_root):
+    clean = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    model = language.learn(clean.filter(~language.held_out(clean["doc_id"])))
+    assert model.languages == ["de", "en", "es", "fr"]
+    russian = "Каждое утро я пью кофе, а потом еду на работу на велосипеде вместе с друзьями."
+    finnish = "Talvella lunta sataa paljon ja lapset leikkivät ulkona koko päivän, vaikka pakkanen on kova."
+    foreign = [(-1, russian, None), (-2, finnish, None), (-3, finnish * 20, None), (-4, russian + " Hello", None)]
+    docs = clean.union(spark.createDataFrame(foreign, clean.schema))
+    kept = {r.doc_id for r in language.in_known_language(docs, model).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in clean.filter("text RLIKE '[A-Za-z]'").select("doc_id").collect()}
+
+
 def test_nothing_learned_means_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     empty = language.learn(docs)
