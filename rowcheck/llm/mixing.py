@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcheck.llm.text import free_name
-from rowcheck.sources.tables import materialize, read_table
+from rowcheck.sources.tables import materialize, read_table, with_row_numbers
 
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -120,15 +120,17 @@ def mix(
     budget_share: float = BUDGET_SHARE,
     max_copies: int = MAX_COPIES,
     seed: int = SEED,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """``id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` for every document.
+    """``id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``others`` for every document.
 
     ``size`` counts the words between ASCII white space; missing and empty texts
     have none and are never taken. ``copies`` says how often the mix holds the
     document, from 0 to ``max_copies``. A missing source is a source of its own.
     Which documents of a length are taken depends on ``seed`` and their ids
-    alone, so reruns agree; repeated rows count as documents of their own and
-    ties among them are interchangeable. An empty table gives an empty result.
+    alone, or their texts if they have no id, so reruns agree; repeated rows
+    count as documents of their own and ties among them are interchangeable. An
+    empty table gives an empty result.
 
     One task plans a source from its counts by length, never from its documents.
     """
@@ -136,7 +138,8 @@ def mix(
         F.col(id_col).alias("id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))).alias("draw"),
+        *others,
     ).withColumn("cell", F.pmod("draw", F.lit(CELLS)))
     own = materialize(own, "document-sizes")
     key = F.struct("source").alias("key")  # a struct compares missing sources as equal
@@ -151,19 +154,20 @@ def mix(
     earlier = Window.partitionBy("key", "size").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     quotas = cells.withColumn("before", before).join(planned, ["key", "size"]).drop("n")
-    place = F.row_number().over(Window.partitionBy("key", "size", "cell").orderBy("draw", "id"))
+    place = F.row_number().over(Window.partitionBy("key", "size", "cell").orderBy("draw", "id", *others))
     ranked = own.withColumn("key", F.struct("source")).withColumn("place", place)
     chosen = ranked.join(quotas, ["key", "size", "cell"])
     copies = F.col("whole") + F.when(F.col("before") + F.col("place") <= F.col("more"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, copies).otherwise(0).alias("copies")
-    return chosen.select("id", "source", "size", "source_size", "target", copies)
+    return chosen.select("id", "source", "size", "source_size", "target", copies, *others)
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents that the mix takes, each once, with a column that says how many ``copies`` it holds."""
-    name, other = free_name(docs, "copies"), free_name(docs, "mixed_id")
-    taken = mix(docs, id_col).filter("copies > 0").select(F.col("id").alias(other), F.col("copies").alias(name))
-    return docs.join(taken, F.col(id_col) == F.col(other)).drop(other)
+    name = free_name(docs, "copies")
+    row, numbered = with_row_numbers(docs)
+    taken = mix(numbered, id_col, others=[row]).filter("copies > 0").select(row, F.col("copies").alias(name))
+    return numbered.join(taken, row).select(*docs.columns, name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ whole corpus is ever built or sent around.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.llm.components import smallest_reachable
-from rowcheck.llm.text import free_name
-from rowcheck.sources.tables import materialize, read_table
+from rowcheck.sources.tables import materialize, read_table, with_row_numbers
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -156,8 +155,9 @@ def near_groups(
     text_col: str = "text",
     width: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """``id``, ``fingerprint`` and ``component``, the smallest id reachable over near fingerprints.
+    """``id``, ``fingerprint`` and ``component``, the smallest id reachable over near fingerprints, and ``others``.
 
     Documents link where their fingerprints differ in at most ``max_bits`` bits.
     Missing and empty texts have fingerprint 0 and link like any other. Repeated
@@ -171,7 +171,7 @@ def near_groups(
         return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
 
     own = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col)).alias("fingerprint")
+        F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col)).alias("fingerprint"), *others
     )
     own = materialize(own, "fingerprints")
     distinct = materialize(own.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
@@ -179,14 +179,21 @@ def near_groups(
     named = distinct.join(reached, distinct["id"] == reached["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component")
     )
-    return own.join(named, "fingerprint").select("id", "fingerprint", "component")
+    return own.join(named, "fingerprint").select("id", "fingerprint", "component", *others)
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose near-duplicate group holds a smaller id."""
-    extra = free_name(docs, "extra_id")
-    surplus = near_groups(docs, id_col, text_col).filter("component < id").select(F.col("id").alias(extra)).distinct()
-    return docs.join(surplus, F.col(id_col) == F.col(extra), "left_anti")
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id.
+
+    Rows are told apart by numbers of their own, so rows that repeat an id or
+    have none are compared like all others.
+    """
+    row, numbered = with_row_numbers(docs)
+    own = numbered.select(F.col(row).alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    groups = near_groups(own, "row", "text", others=["doc"])
+    first = F.min(F.struct(F.col("doc").isNull(), "doc", F.col("id").alias("row")))
+    kept = groups.groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_FORMAT = "parquet"
 
@@ -125,6 +126,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_numbers(df: DataFrame) -> tuple[str, DataFrame]:
+    """The name of a new column and ``df`` with it: a number that no two rows share.
+
+    The rows are stored with their numbers, because computing them again may number them differently.
+    """
+    taken, name = {c.lower() for c in df.columns}, "row_number"
+    while name in taken:
+        name += "_"
+    return name, materialize(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Render and read zone-less timestamps in UTC, as all event data is UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -61,3 +61,10 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
 def test_missing_and_empty_texts_are_never_taken(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, " ", None)], "doc_id long, text string, source string")
     assert [(r.size, r.copies) for r in mixing.mix(docs).collect()] == [(0, 0)] * 3
+
+
+def test_each_row_is_mixed_once_though_ids_repeat_or_are_missing(spark):
+    rows = [(5, f"a b {k}", "x") for k in range(20)] + [(None, f"c d {k}", "x") for k in range(20)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({r.text for r in mixed}) == len(mixed) == len(rows)
+    assert sum(r.copies for r in mixed) * 3 == 180

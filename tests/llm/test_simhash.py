@@ -74,3 +74,10 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups))
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id_are_compared_too(spark):
+    long, other = " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(50))
+    rows = [(7, long), (7, long), (7, long), (None, long), (None, other), (None, other), (3, "something else"), (3, "so it is")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[4], rows[6], rows[7]], key=str)
