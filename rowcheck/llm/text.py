@@ -8,7 +8,7 @@ every other character alone, at a fraction of the cost of a pattern.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,3 +57,27 @@ def document_frequencies(docs: DataFrame, text_col: str, vocabulary: Iterable[by
 
     counts = docs.select(F.col(text_col)).mapInPandas(count, "word binary, n long")
     return {bytes(r.word): r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+
+
+#: Distinct words that a task counts before it passes the counts on.
+COUNTED_WORDS = 500_000
+
+
+def word_counts(
+    docs: DataFrame, text_col: str, words_of: Callable[[str | None], Iterable], word_type: str = "binary"
+) -> DataFrame:
+    """``word`` and ``n``, how often ``words_of`` finds it in all texts together; every word has its row."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                found.update(words_of(text))
+                if len(found) >= COUNTED_WORDS:
+                    yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+                    found.clear()
+        if found:
+            yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+
+    counts = docs.select(F.col(text_col)).mapInPandas(count, f"word {word_type}, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
