@@ -8,6 +8,7 @@ the signatures near it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
@@ -16,16 +17,49 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text import plain_words, spaced_words, word_counts
+from rowcheck.llm.text import COUNTED_WORDS, plain_words, spaced_words
 
 ANCHORS = 100
+ONE_IN = 1000  # how rare a common word may be among all words
 CHAIN = 2  # content words in a signature
 
 
 def common_words(docs: DataFrame, text_col: str = "text", n: int = ANCHORS) -> list[bytes]:
-    """The ``n`` most frequent words of all texts, the anchors of fingerprints that are to be compared."""
-    counts = word_counts(docs, text_col, plain_words)
-    return [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    """The most frequent words of all texts, ``n`` at most, that make up a thousandth of all words or more.
+
+    They are the anchors of fingerprints that are to be compared. A word that is so
+    frequent overall is so in the texts of some task, so only such words are counted everywhere.
+    """
+
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                found.update(plain_words(text))
+                if len(found) >= COUNTED_WORDS:
+                    yield common(found)
+                    found.clear()
+        yield common(found)
+
+    def common(found: Counter) -> pd.DataFrame:
+        total = found.total()
+        return pd.DataFrame({"word": [w for w, k in found.items() if ONE_IN * k >= total]}, dtype="object")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, total = Counter(), 0
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                words = plain_words(text)
+                total += len(words)
+                found.update(filter(candidates.__contains__, words))
+        yield pd.DataFrame({"word": [b"", *found.keys()], "n": [total, *found.values()]})
+
+    texts = docs.select(F.col(text_col))
+    candidates = frozenset(bytes(r.word) for r in texts.mapInPandas(frequent, "word binary").distinct().collect())
+    counts = texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    found = {bytes(r.word): r.n for r in counts}
+    total = found.pop(b"", 0)
+    return sorted((w for w, k in found.items() if ONE_IN * k >= total), key=lambda w: (-found[w], w))[:n]
 
 
 def signatures(text: str | None, anchors: Collection[bytes], chain: int = CHAIN) -> np.ndarray:

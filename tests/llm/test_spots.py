@@ -1,6 +1,6 @@
 import random
+from collections import Counter
 
-import numpy as np
 import pytest
 
 from rowcheck.llm import spots
@@ -39,9 +39,15 @@ def test_texts_without_content_or_anchors():
     assert (spots.likeness(empty, empty), spots.likeness(empty, one), spots.likeness(one, one)) == (1, 0, 1)
 
 
-def test_common_words_are_counted_in_all_texts(spark, texts):
-    docs = spark.createDataFrame([(t,) for t in texts + ["b b b the", "the one the"]], "text string")
-    assert spots.common_words(docs, n=4)[0] == b"w0"
+def test_common_words_are_the_most_frequent_of_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(spots, "ONE_IN", 20)
+    draw = random.Random(6)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(draw.randint(0, 80))) for _ in range(90)]
+    counts = Counter(w.encode() for t in texts for w in t.split())
+    common = sorted((w for w, n in counts.items() if 20 * n >= counts.total()), key=lambda w: (-counts[w], w))
+    docs = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(7)
+    assert len(common) > 2 and spots.common_words(docs) == common
+    assert spots.common_words(docs, n=2) == common[:2]
     assert spots.common_words(docs.limit(0)) == []
 
 
