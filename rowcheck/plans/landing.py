@@ -39,3 +39,9 @@ def feed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: lines, blank lines, corrupt lines, parsed events and events without a store."""
     use_utc(spark)
     return feed.file_inventory(read_table(spark, data_dir, FEED_TABLE))
+
+
+def redelivered_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed files that were delivered again with the same lines, whose events Bronze holds more than once."""
+    use_utc(spark)
+    return feed.redelivered_files(read_table(spark, data_dir, FEED_TABLE))

@@ -16,6 +16,15 @@ from rowcheck.operators.rules import evaluate_events
 from rowcheck.plans.common import evaluated_bronze
 from rowcheck.sources.tables import materialize, new_work_dir, point_table, read_table, run_concurrently, use_utc
 
+DAILY_TABLES = ("gold_dq_daily_summary", "gold_dq_daily_by_rule")
+# What each Gold table counts.
+EVENTS_COLUMN = {
+    "gold_dq_daily_summary": "total_events",
+    "gold_dq_daily_by_rule": "violation_count",
+    "gold_dq_worst_stores": "invalid_events",
+    "gold_dq_worst_skus": "invalid_events",
+}
+
 DAILY_SUMMARY_COLUMNS = [
     "business_date", "total_events", "valid_events", "invalid_events", "undecided_events", "invalid_rate"
 ]
@@ -66,17 +75,25 @@ def publish_gold(evaluated: DataFrame, gold_dir: str, as_tables: bool = False) -
 
     The rollup is stored once under the session's checkpoint folder (shared
     storage on a cluster), so the four writes read the small aggregate rather
-    than recomputing it from Bronze. With ``as_tables`` the catalog tables of
-    the same names show the new files. Without events the tables are empty.
+    than recomputing it from Bronze. The two daily tables are stored by
+    ``business_date``, so a question about some dates reads only theirs. With
+    ``as_tables`` the catalog tables of the same names show the new files. Without
+    events the tables are empty.
     """
     spark = evaluated.sparkSession
     grains = split_rollup(materialize(gold_rollup(evaluated), "gold-rollup"))
     paths = {name: os.path.join(gold_dir, name) for name in grains}
-    run_concurrently([lambda n=n, d=d: d.write.mode("overwrite").parquet(paths[n]) for n, d in grains.items()])
+
+    def write(name: str, rows: DataFrame) -> None:
+        daily = ["business_date"] if name in DAILY_TABLES else []
+        writer = (rows.repartition(*daily) if daily else rows).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy(*daily).parquet(paths[name])
+
+    run_concurrently([lambda n=n, d=d: write(n, d) for n, d in grains.items()])
     if as_tables:
         for name, df in grains.items():
             point_table(spark, name, paths[name], df.schema)
-    return {name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in grains.items()}
+    return {name: spark.read.schema(df.schema).parquet(paths[name]).select(df.columns) for name, df in grains.items()}
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +103,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         table.agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
-            F.coalesce(F.sum("violation_count" if name == "gold_dq_daily_by_rule" else "invalid_events"), F.lit(0)).alias("event_count"),
+            F.coalesce(F.sum(EVENTS_COLUMN[name]), F.lit(0)).alias("event_count"),
         )
         for name, table in stored.items()
     ]

@@ -253,7 +253,7 @@ FROM pos_events"""
 
 GOLD_PUBLISH_SQL = f"""WITH {_EVAL}
 SELECT 'gold_dq_daily_summary' AS table_name, CAST(count(DISTINCT coalesce(CAST(business_date AS VARCHAR), '~')) AS BIGINT) AS row_count,
-       CAST(count_if(dq_status = 'invalid') AS BIGINT) AS event_count FROM evaluated
+       CAST(count(*) AS BIGINT) AS event_count FROM evaluated
 UNION ALL
 SELECT 'gold_dq_daily_by_rule', CAST(count(DISTINCT (coalesce(CAST(business_date AS VARCHAR), '~'), violation_reasons)) AS BIGINT),
        CAST(count(*) AS BIGINT) FROM evaluated WHERE dq_status = 'invalid'
@@ -609,3 +609,29 @@ SELECT e.business_date, any_value(timezone('UTC', p.a)) AS first_published_at, a
        CAST(count(*) FILTER (WHERE e.ingest_ts > p.z) AS BIGINT) AS open_events
 FROM evaluated e LEFT JOIN p ON e.business_date IS NOT DISTINCT FROM p.business_date
 GROUP BY e.business_date"""
+
+
+VALIDATION_RUN_HISTORY_SQL = """WITH runs AS (SELECT DISTINCT CAST(timezone('UTC', ingest_ts) AS DATE) + INTERVAL 1 DAY AS run_at FROM pos_events),
+numbered AS (SELECT *, row_number() OVER () AS row_id FROM pos_events),
+read_rows AS (SELECT * FROM numbered JOIN runs ON timezone('UTC', ingest_ts) < run_at),""" + evaluated_events_cte(
+    as_of="run_at", source="read_rows"
+) + """,
+followed AS (SELECT *, lag(dq_status) OVER (PARTITION BY row_id ORDER BY run_at) AS last_status FROM evaluated)
+SELECT run_at, CAST(count(*) AS BIGINT) AS bronze_count,
+       CAST(count_if(dq_status = 'valid') AS BIGINT) AS silver_count,
+       CAST(count_if(dq_status = 'invalid') AS BIGINT) AS violation_count,
+       CAST(count_if(dq_status = 'undecided') AS BIGINT) AS undecided_count,
+       CAST(count_if(last_status = 'valid' AND dq_status <> 'valid') AS BIGINT) AS left_silver
+FROM followed GROUP BY run_at"""
+
+REDELIVERED_FEED_FILES_SQL = f"""WITH {_FEED_CTE},
+files AS (
+  SELECT file_name, timezone('UTC', min(arrived_at)) AS arrived_at, list((line_no, line) ORDER BY line_no, line) AS content,
+         CAST(count_if(NOT is_blank AND is_object) AS BIGINT) AS events
+  FROM objects GROUP BY file_name HAVING count_if(NOT is_blank AND is_object) > 0
+),
+ranked AS (
+  SELECT *, first_value(file_name) OVER w AS original_file, first_value(arrived_at) OVER w AS original_arrived_at
+  FROM files WINDOW w AS (PARTITION BY content ORDER BY arrived_at, file_name)
+)
+SELECT file_name, arrived_at, original_file, original_arrived_at, events FROM ranked WHERE file_name <> original_file"""

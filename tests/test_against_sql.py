@@ -52,6 +52,8 @@ CASES = {
     "violations_for_date_reason": (gold.violations_for_date_reason, sql_checks.VIOLATIONS_FOR_DATE_REASON_SQL),
     "store_fault_detection": (profiles.store_fault_detection, sql_checks.STORE_FAULT_DETECTION_SQL),
     "digest_with_trend": (digest.digest_with_trend, sql_checks.DIGEST_WITH_TREND_SQL),
+    "validation_run_history": (validation.validation_run_history, sql_checks.VALIDATION_RUN_HISTORY_SQL),
+    "redelivered_feed_files": (landing.redelivered_feed_files, sql_checks.REDELIVERED_FEED_FILES_SQL),
     "rule_settings_diff": (profiles.rule_settings_diff, sql_checks.RULE_SETTINGS_DIFF_SQL),
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowcheck.operators.rules import with_event_ts
 from rowcheck.plans import gold, profiles, publish, validation
+from rowcheck.plans.common import evaluated_bronze
 
 
 def test_validation_run_publishes_partition(spark, sf_small, tmp_path):
@@ -36,8 +37,21 @@ def test_validation_run_refuses_input_name(spark, sf_small, tmp_path):
 def test_gold_publish_reconciles(spark, sf_small):
     report = {r["table_name"]: r for r in publish.gold_publish(spark, sf_small).collect()}
     assert set(report) == {"gold_dq_daily_summary", "gold_dq_daily_by_rule", "gold_dq_worst_stores", "gold_dq_worst_skus"}
-    invalid = {r["event_count"] for r in report.values()}
-    assert len(invalid) == 1
+    summary = gold.gold_daily_summary(spark, sf_small).agg(F.sum("total_events"), F.sum("invalid_events")).first()
+    assert report.pop("gold_dq_daily_summary")["event_count"] == summary[0]
+    assert {r["event_count"] for r in report.values()} == {summary[1]}
+
+
+def test_daily_gold_tables_are_stored_by_date(spark, sf_small, tmp_path):
+    evaluated = evaluated_bronze(spark, sf_small)
+    for _ in range(2):  # the second time replaces the first
+        stored = publish.publish_gold(evaluated, str(tmp_path / "gold"), as_tables=True)
+    days = stored["gold_dq_daily_summary"].count()
+    assert len(list((tmp_path / "gold" / "gold_dq_daily_summary").glob("business_date=*"))) == days
+    for name, table in stored.items():
+        assert sorted(map(str, spark.table(name).select(table.columns).collect())) == sorted(map(str, table.collect()))
+    for name in stored:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def test_refresh_equals_full_build(spark, odd_dir):
