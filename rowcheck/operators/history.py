@@ -1,4 +1,4 @@
-"""How past figures came about: replayed validation runs."""
+"""How figures come about over time: replayed validation runs, past publications, and dates that are still filling up."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rowcheck import retail
 from rowcheck.functions.timeparse import MICROS_PER_DAY, utc_date
+from rowcheck.operators.metrics import rate, status_counts, with_business_date
 from rowcheck.operators.rules import evaluate, retail_rules, with_event_ts
+from rowcheck.sources.tables import materialize
 
 
 def midnight(day: Column) -> Column:
@@ -68,3 +70,60 @@ def validation_runs(
         F.col("undecided").alias("undecided_count"),
         (F.col("left") - F.lag("left", 1, 0).over(Window.orderBy("day"))).alias("left_silver"),
     )
+
+
+def publication_history(evaluated: DataFrame, publications: DataFrame) -> DataFrame:
+    """What the daily summary showed of its date at each publication, and how that changed from the one before.
+
+    ``publications`` holds ``business_date`` and ``published_at``; repeated rows and failed publications (without a
+    time) change nothing. Events are counted per date and arrival first. Each arrival is then
+    given to the first publication that could show it, so running totals give all publications.
+    """
+    published = publications.filter("published_at IS NOT NULL").select("business_date", "published_at").distinct()
+    arrivals = with_business_date(evaluated).groupBy("business_date", "ingest_ts").agg(*status_counts())
+    nothing = F.lit(0).cast("long")
+    marks = arrivals.select("business_date", F.col("ingest_ts").alias("at"), F.lit(False).alias("is_publication"), "total_events", "invalid_events")
+    marks = marks.union(published.select("business_date", "published_at", F.lit(True), nothing, nothing))
+    of_date = Window.partitionBy("business_date").orderBy("at", "is_publication")
+    so_far = of_date.rowsBetween(Window.unboundedPreceding, 0)
+    shown = marks.select(
+        "business_date", "at", "is_publication", *[F.sum(c).over(so_far).alias(c) for c in ("total_events", "invalid_events")]
+    ).filter("is_publication")
+    invalid_rate = F.when(F.col("total_events") > 0, rate("invalid_events", "total_events"))
+    since = lambda c: (F.col(c) - F.lag(c).over(of_date)).alias("added_events" if c == "total_events" else "rate_change")
+    return shown.withColumn("invalid_rate", invalid_rate).select(
+        "business_date", F.col("at").alias("published_at"), "total_events", "invalid_events", "invalid_rate",
+        since("total_events"), since("invalid_rate"),
+    )
+
+
+def date_completeness(parsed: DataFrame) -> DataFrame:
+    """How complete each business date is, judged by how late the events of earlier dates arrived.
+
+    For each delay of k days, the dates old enough to know it tell by what factor a date still grows
+    from the day before. A date's completeness is one over the product of the factors that lie ahead of
+    it. Events are counted per date and delay first; all further rows are dates and days.
+    """
+    arrival = utc_date(F.col("ingest_ts"))
+    counts = with_business_date(parsed).groupBy("business_date", arrival.alias("arrival")).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts, "date-arrivals")
+    first, last = counts.agg(F.min("arrival"), F.max("arrival")).first()
+    inside = F.col("business_date").between(F.lit(first), F.lit(last))
+    lag = F.greatest(F.datediff("arrival", "business_date"), F.lit(0))
+    age = F.datediff(F.lit(last).cast("date"), "business_date")
+    counts = counts.filter(inside).select("business_date", age.alias("age_days"), lag.alias("lag"), "n")
+
+    # An event with some lag is in the count of every longer delay that its date is old enough to know.
+    longest = counts.agg(F.max("lag")).first()[0] or 0
+    known_delays = F.expr(f"filter(sequence(0, {int(longest)}), k -> k >= greatest(lag, 1) AND k <= age_days)")
+    delayed = counts.select("lag", "n", F.explode(known_delays).alias("k"))
+    grown, before = F.sum("n"), F.sum(F.when(F.col("lag") < F.col("k"), F.col("n")))
+    factors = delayed.groupBy("k").agg(F.coalesce(grown / before, F.lit(1.0)).alias("factor"))
+    ahead = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)  # one row per day of delay
+    growth = factors.select((F.col("k") - 1).alias("age_days"), F.product("factor").over(ahead).alias("growth"))
+
+    dates = counts.groupBy("business_date", "age_days").agg(F.sum("n").alias("arrived_events"))
+    complete = F.lit(1.0) / F.coalesce("growth", F.lit(1.0))
+    return dates.join(growth, "age_days", "left").select(
+        "business_date", "age_days", "arrived_events", complete.alias("completeness"), (F.col("arrived_events") / complete).alias("expected_events")
+    )

@@ -248,3 +248,21 @@ def late_arrival_backlog(evaluated: DataFrame, publications: DataFrame) -> DataF
             missed("last_published_at", "total_events").alias("open_events"),
         )
     )
+
+
+def revenue_distortion(evaluated: DataFrame) -> DataFrame:
+    """Per business date, the sales of all events, of valid ones and of rejected ones, and events without an amount.
+
+    An amount is price times quantity; returns count as they are. An event has none
+    if either is missing or the price is not finite.
+    """
+    price = F.col("price")
+    finite = ~F.isnan(price) & (F.abs(price) < F.lit(float("inf")))
+    amount = F.when(finite, price * F.col("quantity"))
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0.0)).alias(name)
+    return with_business_date(evaluated).withColumn("amount", amount).groupBy("business_date").agg(
+        total(F.col("amount"), "bronze_revenue"),
+        total(F.when(is_status(retail.VALID), F.col("amount")), "silver_revenue"),
+        total(F.when(is_status(retail.INVALID), F.col("amount")), "rejected_revenue"),
+        F.count_if(F.col("amount").isNull()).alias("no_amount_events"),
+    )
