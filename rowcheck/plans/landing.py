@@ -45,3 +45,9 @@ def redelivered_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed files that were delivered again with the same lines, whose events Bronze holds more than once."""
     use_utc(spark)
     return feed.redelivered_files(read_table(spark, data_dir, FEED_TABLE))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types that the tills send, since when, and how many values the Bronze schema loses."""
+    use_utc(spark)
+    return feed.field_drift(read_table(spark, data_dir, FEED_TABLE))

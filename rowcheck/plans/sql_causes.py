@@ -93,3 +93,13 @@ SELECT business_date, coalesce(sum(amount), 0) AS bronze_revenue,
        coalesce(sum(amount) FILTER (dq_status = 'invalid'), 0) AS rejected_revenue,
        CAST(count_if(amount IS NULL) AS BIGINT) AS no_amount_events
 FROM amounts GROUP BY business_date"""
+
+
+SILENT_STORES_SQL = f"""WITH {_EVAL},
+span AS (SELECT min(ingest_ts) AS first, max(ingest_ts) AS last FROM evaluated),
+signs AS (SELECT store_id, least(coalesce(event_ts, ingest_ts), ingest_ts) AS sign FROM evaluated WHERE store_id IS NOT NULL),
+pauses AS (
+  SELECT store_id, sign AS silent_from, lead(sign) OVER (PARTITION BY store_id ORDER BY sign) AS silent_until, last
+  FROM signs, span WHERE sign >= first
+)
+SELECT store_id, silent_from, silent_until FROM pauses WHERE coalesce(silent_until, last) - silent_from > INTERVAL 6 HOUR"""

@@ -4,11 +4,13 @@ import csv
 import datetime as dt
 import io
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from rowcheck.operators import digest
 from rowcheck.plans import digest as digest_jobs
+from rowcheck.plans import gold
 from rowcheck.sources import summary_csv
 
 
@@ -176,3 +178,27 @@ def test_exports_feed_the_digest(spark, sf_small, tmp_path):
     totals = {r["business_date"]: r["total_events"] for r in gold.gold_daily_summary(spark, sf_small).collect()}
     for r in per_date.collect():
         assert f"kpi total_events: {totals[r['business_date']]}" in r["digest"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_reports_equal_plain_texts(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    summary = {r.business_date: r for r in gold.gold_daily_summary(spark, path).collect() if r.business_date}
+    trend = {r.business_date: r for r in gold.digest_seven_day_trend(spark, path).collect()}
+    reasons = gold.gold_daily_by_rule(spark, path).collect()
+    playbooks = {"NEGATIVE_PRICE": "a.md", "LATE_EVENT_TIME": "b.md"}
+
+    def rate(part, whole):
+        return str((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+    expected = {}
+    for day, r in summary.items():
+        top = sorted((-x.violation_count, x.violation_reasons) for x in reasons if x.business_date == day)[:10]
+        links = lambda codes: "".join(f" [{c}]({playbooks[c]})" for c in codes.split(", ") if c in playbooks)
+        expected[day] = "\n".join([
+            f"# Data quality {day}", f"- total_events: {r.total_events}", f"- invalid_events: {r.invalid_events}",
+            f"- invalid_rate: {rate(r.invalid_events, r.total_events)}",
+            f"- invalid_rate_7d: {rate(trend[day].invalid_7d, trend[day].total_7d)}", *[f"- {c}: {-n}{links(c)}" for n, c in top],
+        ]), len(top)
+    found = digest_jobs.daily_incident_reports(spark, path, playbooks)
+    assert {r.business_date: (r.report, r.reason_lines) for r in found.collect()} == expected
