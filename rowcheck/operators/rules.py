@@ -93,8 +93,12 @@ def retail_rules(
 
 
 def with_event_ts(df: DataFrame, source: str = "event_time") -> DataFrame:
-    """Add ``event_ts``, the parsed instant of the raw text, keeping the text."""
-    return df.withColumn("event_ts", parse_instant(F.col(source)))
+    """Add ``event_ts``, the parsed instant of the raw text, keeping the text.
+
+    The instant is exploded from an array of one, because Spark repeats a plain expression in every
+    filter and flag that uses it, and parsing is the dearest part of the evaluation.
+    """
+    return df.drop("event_ts").select("*", F.explode(F.array(parse_instant(F.col(source)))).alias("event_ts"))
 
 
 def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

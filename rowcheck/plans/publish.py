@@ -14,6 +14,7 @@ from rowcheck.operators import metrics
 from rowcheck.operators.metrics import rate, with_business_date
 from rowcheck.operators.rules import evaluate_events
 from rowcheck.plans.common import evaluated_bronze
+from rowcheck.retail import EVENT_FIELDS
 from rowcheck.sources.tables import materialize, new_work_dir, point_table, read_table, run_concurrently, use_utc
 
 DAILY_TABLES = ("gold_dq_daily_summary", "gold_dq_daily_by_rule")
@@ -112,28 +113,33 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUMMARY_STORED_SCHEMA = (
     "total_events bigint, valid_events bigint, invalid_events bigint, undecided_events bigint, "
-    "batches array<string>, business_date date"
+    "loads array<string>, business_date date"
 )
 
 
-def _batch_counts(evaluated: DataFrame) -> DataFrame:
-    """Status counts per business date and landing batch, stored, in the shape of the stored summary."""
-    counts = with_business_date(evaluated).groupBy("business_date", "batch_id").agg(*metrics.status_counts())
-    return materialize(counts.withColumn("batches", F.array("batch_id")), "batch-counts")
+def _load_counts(evaluated: DataFrame) -> DataFrame:
+    """Status counts per business date and load, stored, in the shape of the stored summary.
+
+    A load is what arrives of a landing batch at a time. It is known by the batch and by the number and contents of its rows.
+    """
+    content = F.sum(F.xxhash64(*EVENT_FIELDS, "ingest_ts").cast("decimal(20,0)"))
+    load = F.concat_ws(":", "batch_id", F.count(F.lit(1)), content)
+    counts = with_business_date(evaluated).groupBy("business_date", "batch_id").agg(*metrics.status_counts(), load.alias("load"))
+    return materialize(counts.drop("batch_id").withColumn("loads", F.array("load")), "load-counts")
 
 
 def _write_dates(counts: DataFrame, path: str, overwrite: str) -> None:
     """Add up ``counts`` per business date and store them, one file per date."""
     sums = [F.sum(c).alias(c) for c in DAILY_SUMMARY_COLUMNS[1:5]]
-    batches = F.array_sort(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches")
-    daily = materialize(counts.groupBy("business_date").agg(*sums, batches), "daily-summary")
+    loads = F.array_sort(F.array_distinct(F.flatten(F.collect_list("loads")))).alias("loads")
+    daily = materialize(counts.groupBy("business_date").agg(*sums, loads), "daily-summary")
     writer = daily.repartition("business_date").write.mode("overwrite").option("partitionOverwriteMode", overwrite)
     writer.partitionBy("business_date").parquet(path)
 
 
 def store_daily_summary(evaluated: DataFrame, path: str) -> None:
     """Store the daily summary of ``evaluated`` rows, replacing earlier contents."""
-    _write_dates(_batch_counts(evaluated), path, "static")
+    _write_dates(_load_counts(evaluated).drop("load"), path, "static")
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -146,17 +152,18 @@ def refresh_daily_summary(spark: SparkSession, summary_path: str, new_evaluated:
 
     Counts are additive because a row's verdict depends on that row alone
     (lateness is judged against its own arrival). Every stored date names the
-    batches that it includes, and a batch that a date includes is not added to it
-    again, so a refresh that failed or ran twice can simply be repeated. The new
+    loads that it includes, and a load that a date includes is not added to it
+    again, so a refresh that failed or ran twice can simply be repeated. A batch may
+    arrive in several loads, as long as none repeats rows of another. The new
     rows are read once; dates that they do not touch keep their files.
     """
-    new = _batch_counts(new_evaluated)
+    new = _load_counts(new_evaluated)
     touched = new.select(F.col("business_date").alias("touched")).distinct()
     stored = spark.read.schema(SUMMARY_STORED_SCHEMA).parquet(summary_path)
     stored = stored.join(touched, F.col("business_date").eqNullSafe(F.col("touched")), "left_semi")
-    included = stored.select(F.col("business_date").alias("in_date"), F.explode("batches").alias("in_batch"))
-    known = F.col("business_date").eqNullSafe(F.col("in_date")) & (F.col("batch_id") == F.col("in_batch"))
-    fresh = new.join(included, known, "left_anti").drop("batch_id")
+    included = stored.select(F.col("business_date").alias("in_date"), F.explode("loads").alias("in_load"))
+    known = F.col("business_date").eqNullSafe(F.col("in_date")) & (F.col("load") == F.col("in_load"))
+    fresh = new.join(included, known, "left_anti").drop("load")
     _write_dates(stored.unionByName(fresh), summary_path, "dynamic")
 
 

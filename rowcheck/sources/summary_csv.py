@@ -81,14 +81,17 @@ def _field(fields: Column, pos_col: str) -> Column:
     return F.try_element_at(fields, F.col(pos_col))
 
 
-def load_summary_rows(lines: DataFrame) -> DataFrame:
+def load_summary_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines of accepted files, resolved against their own header.
 
+    ``headers`` are those of ``lines`` (see :func:`resolve_headers`), for callers that have stored them.
+
     Returns file_name, line_no, business_date, reason, violation_count, the
     three KPIs as numbers, the KPI field texts as written, and which columns
     the file has (``has_date``, ``has_<kpi>``).
     """
-    headers = resolve_headers(lines).filter(F.col("reason_pos").isNotNull() & F.col("count_pos").isNotNull())
+    headers = resolve_headers(lines) if headers is None else headers
+    headers = headers.filter(F.col("reason_pos").isNotNull() & F.col("count_pos").isNotNull())
     data = lines.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != F.lit(""))).select(
         "file_name", "line_no", split_fields(F.col("line")).alias("fields")
     )
@@ -109,9 +112,10 @@ def load_summary_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_files(lines: DataFrame) -> DataFrame:
+def accepted_files(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per accepted file with the columns it has."""
-    headers = resolve_headers(lines).filter(F.col("reason_pos").isNotNull() & F.col("count_pos").isNotNull())
+    headers = resolve_headers(lines) if headers is None else headers
+    headers = headers.filter(F.col("reason_pos").isNotNull() & F.col("count_pos").isNotNull())
     return headers.select(
         "file_name",
         F.col("date_pos").isNotNull().alias("has_date"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rowcheck.operators import metrics
 from rowcheck.operators.rules import evaluate_events
-from rowcheck.plans import gold, publish
+from rowcheck.plans import digest, gold, publish, validation
+from rowcheck.sources import summary_csv
 
 
 def physical(df) -> str:
@@ -60,3 +61,18 @@ def test_trends_scan_once(spark, sf_small):
 def test_top_k_is_taken_per_task(spark, sf_small):
     plan = physical(gold.top_skus(spark, sf_small))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", [validation.silver_events, validation.dq_violations, validation.dq_undecided, gold.violations_for_date_reason])
+def test_each_time_is_parsed_once(spark, sf_small, job):
+    assert physical(job(spark, sf_small)).count("RLIKE") == 1
+
+
+def test_digests_read_the_exports_twice_at_most(spark, sf_small):
+    lines = spark.read.parquet(os.path.join(sf_small, "summary_files.parquet"))
+    headers = summary_csv.resolve_headers(lines)
+    stored = spark.createDataFrame([], headers.schema)
+    steps = [headers, summary_csv.load_summary_rows(lines, stored)]  # both are stored before a digest is built
+    assert sum(physical(step).count("FileScan parquet") for step in steps) == 2
+    for job in (digest.incident_digest, digest.incident_digest_per_date):
+        assert "summary_files.parquet" not in job(spark, sf_small)._jdf.queryExecution().toString()

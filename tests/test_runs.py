@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rowcheck.operators.rules import with_event_ts
+from rowcheck.operators.rules import evaluate_events, with_event_ts
 from rowcheck.plans import gold, profiles, publish, validation
 from rowcheck.plans.common import evaluated_bronze
 
@@ -125,6 +125,16 @@ def test_refresh_rewrites_only_touched_dates(spark, sf_small, tmp_path):
     assert publish.read_daily_summary(spark, path).orderBy("business_date").collect() == once
 
 
+def test_a_batch_in_several_loads_is_counted_whole(spark, sf_small, tmp_path):
+    bronze, path = spark.read.parquet(os.path.join(sf_small, "pos_events.parquet")).withColumn("batch_id", F.lit("one")), str(tmp_path / "daily")
+    loads = [evaluate_events(bronze.filter(F.col("quantity").eqNullSafe(2) == part), F.col("ingest_ts")) for part in (True, False)]
+    publish.store_daily_summary(loads[0], path)
+    for load in (loads[1], loads[1], loads[0]):
+        publish.refresh_daily_summary(spark, path, load)
+        total = publish.read_daily_summary(spark, path).agg(F.sum("total_events")).first()[0]
+        assert total == bronze.count()
+
+
 def test_validate_by_table_name(spark, sf_small, tmp_path):
     spark.read.parquet(os.path.join(sf_small, "pos_events.parquet")).createOrReplaceTempView("bronze_events")
     result = validation.validate_table(spark, "bronze_events", str(tmp_path), names=("v_silver", "v_violations", "v_undecided"))
