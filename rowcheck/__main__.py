@@ -9,74 +9,26 @@ The result is written as Parquet (or CSV with ``--format csv``), replacing earli
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
-from rowcheck.plans import digest, gold, landing, profiles, publish, validation
-
-JOBS = {
-    "evaluate_events": validation.evaluate_events_job,
-    "parse_event_time": validation.parse_event_time,
-    "silver_events": validation.silver_events,
-    "dq_violations": validation.dq_violations,
-    "dq_undecided": validation.dq_undecided,
-    "dq_validation_run": validation.dq_validation_run,
-    "run_counts": validation.run_counts,
-    "rule_flag_counts": validation.rule_flag_counts,
-    "rules_on_lineitem": validation.rules_on_lineitem,
-    "gold_daily_summary": gold.gold_daily_summary,
-    "gold_daily_by_rule": gold.gold_daily_by_rule,
-    "gold_worst_stores": gold.gold_worst_stores,
-    "gold_worst_skus": gold.gold_worst_skus,
-    "injected_vs_detected": gold.injected_vs_detected,
-    "reason_totals": gold.reason_totals,
-    "report_daily_summary": gold.report_daily_summary,
-    "report_daily_by_rule": gold.report_daily_by_rule,
-    "top_stores": gold.top_stores,
-    "top_skus": gold.top_skus,
-    "daily_reason_code_counts": gold.daily_reason_code_counts,
-    "store_daily_quality": gold.store_daily_quality,
-    "sku_daily_quality": gold.sku_daily_quality,
-    "channel_payment_quality": gold.channel_payment_quality,
-    "batch_quality_audit": gold.batch_quality_audit,
-    "ingest_hourly_quality": gold.ingest_hourly_quality,
-    "late_events_by_arrival_day": gold.late_events_by_arrival_day,
-    "batch_touched_dates": gold.batch_touched_dates,
-    "violations_for_date_reason": gold.violations_for_date_reason,
-    "digest_seven_day_trend": gold.digest_seven_day_trend,
-    "threshold_breaches": gold.threshold_breaches,
-    "week_over_week_quality": gold.week_over_week_quality,
-    "month_over_month_quality": gold.month_over_month_quality,
-    "store_anomaly_thresholds": gold.store_anomaly_thresholds,
-    "gold_publish": publish.gold_publish,
-    "gold_refresh_incremental": publish.gold_refresh_incremental,
-    "summary_export": publish.summary_export,
-    "summary_csv_load": digest.summary_csv_load,
-    "summary_csv_rejects": digest.summary_csv_rejects,
-    "summary_business_date": digest.summary_business_date,
-    "kpi_snapshot": digest.kpi_snapshot,
-    "top_reasons": digest.top_reasons,
-    "incident_digest": digest.incident_digest,
-    "incident_digest_per_date": digest.incident_digest_per_date,
-    "triage_hints": digest.triage_hints,
-    "column_null_profile": profiles.column_null_profile,
-    "repeated_rows_report": profiles.repeated_rows_report,
-    "unlisted_sku_report": profiles.unlisted_sku_report,
-    "approx_price_quantiles_by_sku": profiles.approx_price_quantiles_by_sku,
-    "approx_ingest_lag_quantiles": profiles.approx_ingest_lag_quantiles,
-    "approx_distinct_txn_per_store_day": profiles.approx_distinct_txn_per_store_day,
-    "fault_detection_scorecard": profiles.fault_detection_scorecard,
-    "threshold_sweep": profiles.threshold_sweep,
-    "store_fault_detection": profiles.store_fault_detection,
-    "rule_settings_diff": profiles.rule_settings_diff,
-    "digest_with_trend": digest.digest_with_trend,
-    "inject_faults": profiles.inject_faults,
-    "generate_events": profiles.generate_events,
-    "generated_batch_self_check": profiles.generated_batch_self_check,
-    "bronze_batch_landing": landing.bronze_batch_landing,
-    "ndjson_export": landing.ndjson_export,
-    "feed_corrupt_quarantine": landing.feed_corrupt_quarantine,
-    "feed_file_inventory": landing.feed_file_inventory,
-}
+from rowcheck.plans import causes, dashboard, digest, gold, landing, profiles, publish, validation
+
+RENAMED = {"evaluate_events_job": "evaluate_events"}
+
+
+def _jobs() -> dict:
+    """Every public function of the job modules that takes a session and a folder of tables, by name."""
+    found = {}
+    for module in (causes, dashboard, digest, gold, landing, profiles, publish, validation):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            takes_tables = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+            if job.__module__ == module.__name__ and takes_tables and not name.startswith("_"):
+                found[RENAMED.get(name, name)] = job
+    return found
+
+
+JOBS = _jobs()
 
 
 def main(argv: list[str] | None = None) -> int:
