@@ -256,14 +256,18 @@ def held_out(doc_id: Column) -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from the labelled two thirds, with the share of text in it."""
+    """The language of every document, learned from the labelled two thirds, with the share of text in it.
+
+    Every text with a letter gets one of the learned languages: with score 0 if it has no letter in their scripts.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = learn(docs.filter(~held_out(F.col("doc_id"))))
-    found = docs.select("doc_id", languages(docs, model).alias("found"))
+    found = docs.select("doc_id", "text", languages(docs, model).alias("found"))
+    lang, guess = F.col("found.lang"), F.lit(next(iter(model.languages), UNKNOWN))
     return found.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
-        F.col("found.lang").alias("lang_pred"),
+        F.when((lang == UNKNOWN) & F.col("text").rlike(r"\p{L}"), guess).otherwise(lang).alias("lang_pred"),
         F.col("found.score").alias("score"),
         F.size("found.span_langs").alias("n_spans"),
     )

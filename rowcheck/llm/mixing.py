@@ -18,8 +18,14 @@ MAX_COPIES = 2
 SEED = 17
 #: Documents of one source and length are dealt into so many cells, which are ranked apart.
 CELLS = 256
-#: The dynamic programme fills what is left of a budget below this many words.
+#: The dynamic programme over single words fills what is left of a budget below this many.
 DP_WORDS = 1 << 16
+#: Documents of more words are chosen before all others, over the whole budget.
+LONG_WORDS = DP_WORDS // 2
+#: So many documents or fewer are chosen together, without fixing any beforehand.
+FEW = 64
+#: Reachable sums of long documents that are kept over all steps of their dynamic programme.
+KEPT_SUMS = 1 << 22
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget_share: float, max_copies: int) -> DataFrame:
@@ -77,25 +83,62 @@ def subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return taken
 
 
+def sparse_subset_sum(sizes: np.ndarray, counts: np.ndarray, budget: int, spare: int = 0) -> np.ndarray:
+    """As :func:`subset_sum` for few large items; the sum comes as near as possible to ``spare`` below ``budget``.
+
+    Only reachable sums are kept, in a sorted list per step, so the budget may be of any size. If
+    there are too many, the largest of each of many equal ranges stays: then some sum lies near every value.
+    """
+    bundles: list[tuple[int, int]] = []
+    for k, count in enumerate(np.minimum(counts, budget // sizes).tolist()):
+        bundle = 1
+        while count > 0:
+            bundles.append((k, min(bundle, count)))
+            count, bundle = count - bundles[-1][1], bundle * 2
+    kept, steps = max(1024, KEPT_SUMS // max(1, len(bundles))), [np.zeros(1, np.int64)]
+    for k, bundle in bundles:
+        sums = np.union1d(steps[-1], steps[-1] + int(sizes[k]) * bundle)
+        sums = sums[sums <= budget]
+        if len(sums) > kept:
+            ranges = (sums / (budget + 1) * kept).astype(np.int64)
+            sums = sums[np.append(np.diff(ranges) > 0, True)]
+        steps.append(sums)
+    taken = np.zeros(len(sizes), np.int64)
+    left = int(steps[-1][np.abs(budget - spare - steps[-1]).argmin()])
+    for (k, bundle), before in zip(reversed(bundles), reversed(steps[:-1])):
+        at = np.searchsorted(before, left)
+        if at == len(before) or before[at] != left:
+            taken[k] += bundle
+            left -= int(sizes[k]) * bundle
+    return taken
+
+
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take, once each, to come near ``budget`` words.
 
-    Every size first gives its proportional share, rounded down, so that the mix
-    keeps the source's lengths. Of the documents left over, the longest that fit
-    follow until little of the budget is left, which the dynamic programme fills.
+    A few documents are chosen together. Of many, every size first gives its proportional share, rounded
+    down, so that the mix keeps the source's lengths. Of the documents left over, the long ones are chosen
+    first, by the sums that they reach, with room for the others. The longest of these follow until
+    little of the budget is left, which the dynamic programme fills.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
+    if counts.sum() <= FEW:
+        return sparse_subset_sum(sizes, counts, budget)
     taken = np.floor(counts * (budget / total)).astype(np.int64)
     left = budget - int((sizes * taken).sum())
-    for k in np.argsort(-sizes):
+    long = sizes > LONG_WORDS
+    room = min(DP_WORDS, int((sizes * (counts - taken))[~long].sum()) // 2)
+    taken[long] += sparse_subset_sum(sizes[long], (counts - taken)[long], left, room)
+    left = budget - int((sizes * taken).sum())
+    for k in np.flatnonzero(~long)[np.argsort(-sizes[~long])]:
         if left < DP_WORDS:
             break
         more = min(int(counts[k] - taken[k]), (left - DP_WORDS // 2) // int(sizes[k]))
         taken[k] += max(0, more)
         left -= max(0, more) * int(sizes[k])
-    small = np.flatnonzero((sizes <= left) & (counts > taken))
+    small = np.flatnonzero((sizes <= left) & (counts > taken) & ~long)
     taken[small] += subset_sum(sizes[small], (counts - taken)[small], min(left, 2 * DP_WORDS))
     return taken
 

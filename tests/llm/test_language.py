@@ -67,3 +67,12 @@ def test_held_out_documents_are_identified(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id")
     right = found.filter("held_out").selectExpr("avg(CAST(lang = lang_pred AS INT))").first()[0]
     assert right > 0.97
+
+
+def test_every_document_with_a_letter_gets_a_learned_language(spark, tmp_path):
+    foreign = ["Каждое утро я пью кофе", "日本語", "Ｆｕｌｌ ｗｉｄｔｈ", "é", None, "", "12 !? 34"]
+    rows = [(k, ENGLISH, "en") for k in range(30)] + [(100 + k, text, None) for k, text in enumerate(foreign)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.lang_pred, r.score > 0) for r in language.document_languages(spark, str(tmp_path)).collect()}
+    assert [found[100 + k][0] for k in range(len(foreign))] == ["en"] * 4 + ["und"] * 3
+    assert found[0] == ("en", True) and found[100] == ("en", False)

@@ -23,6 +23,28 @@ def test_large_budget_is_met_from_many_lengths():
     assert (taken <= counts).all() and (sizes * taken).sum() == 2_000_000_017
 
 
+def test_few_long_documents_are_fitted_as_well_as_trying_all_choices():
+    assert (mixing.fit_budget(np.array([140_000, 150_000, 200_000]), np.ones(3, int), 290_000) == [1, 1, 0]).all()
+    draw = random.Random(12)
+    for _ in range(60):
+        sizes = np.array(sorted(draw.sample(range(1, 3_000_000), 5)))
+        counts, budget = np.array([draw.randint(0, 3) for _ in sizes]), draw.randint(0, 12_000_000)
+        taken = mixing.fit_budget(sizes, counts, budget)
+        sums = [int((sizes * c).sum()) for c in itertools.product(*(range(n + 1) for n in counts))]
+        assert (taken >= 0).all() and (taken <= counts).all()
+        assert (sizes * taken).sum() == max(s for s in sums if s <= budget)
+
+
+def test_long_documents_leave_room_for_short_ones():
+    draw = random.Random(13)
+    for n_short in (0, 70, 5000):
+        lengths = [draw.randint(40_000, 900_000) for _ in range(70)] + [draw.randint(1, 3000) for _ in range(n_short)]
+        sizes, counts = np.unique(lengths, return_counts=True)
+        budget = int((sizes * counts).sum() * 0.37)
+        taken = mixing.fit_budget(sizes, counts, budget)
+        assert (taken <= counts).all() and 0 <= budget - (sizes * taken).sum() <= (50 if n_short else 20_000)
+
+
 def plain_targets(sizes, weights=(3, 1, 2)):
     names = sorted(sizes, key=lambda n: (n is None, n or ""))
     weight = {n: weights[k % 3] for k, n in enumerate(names)}
