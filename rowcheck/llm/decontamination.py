@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text import document_frequencies, free_name, plain_words
+from rowcheck.llm.text import document_frequencies, free_name, own_columns, plain_words
 from rowcheck.sources.tables import materialize, read_table
 
 WINDOW_WORDS = 10
@@ -138,7 +138,7 @@ def with_matches(
 def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no window of words with any item."""
     found, name = with_matches(docs, items, text_col)
-    return found.filter(F.size(F.col(name).starts) == 0).select(docs.columns)
+    return found.filter(F.size(F.col(name).starts) == 0).select(own_columns(docs))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

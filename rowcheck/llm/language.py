@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text import free_name
+from rowcheck.llm.text import free_name, own_columns
 from rowcheck.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -247,7 +247,7 @@ def in_known_language(
     """
     name = free_name(docs, "language")
     found = docs.withColumn(name, languages(docs, model, text_col))
-    return found.filter((F.col(name).score >= least) & (F.col(name).fit >= least_fit)).select(docs.columns)
+    return found.filter((F.col(name).score >= least) & (F.col(name).fit >= least_fit)).select(own_columns(docs))
 
 
 def held_out(doc_id: Column) -> Column:

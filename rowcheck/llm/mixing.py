@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowcheck.llm.text import free_name
+from rowcheck.llm.text import free_name, own_columns
 from rowcheck.sources.tables import materialize, read_table, with_row_numbers
 
 WEIGHTS = (3, 1, 2)
@@ -210,7 +210,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     name = free_name(docs, "copies")
     row, numbered = with_row_numbers(docs)
     taken = mix(numbered, id_col, others=[row]).filter("copies > 0").select(row, F.col("copies").alias(name))
-    return numbered.join(taken, row).select(*docs.columns, name)
+    return numbered.join(taken, row).select(*own_columns(docs), name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

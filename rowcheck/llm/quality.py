@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowcheck.llm.text import free_name
+from rowcheck.llm.text import free_name, own_columns
 from rowcheck.sources.tables import materialize, read_table
 
 _SPACES = b" \t\n\x0b\x0c\r"
@@ -214,7 +214,7 @@ def judge(
 def good_documents(docs: DataFrame, text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that do not fail outright and are good with probability ``least`` or more."""
     judged, name = judge(docs, text_col)
-    return judged.filter(~F.col(name).failed & (F.col(name).posterior >= least)).select(docs.columns)
+    return judged.filter(~F.col(name).failed & (F.col(name).posterior >= least)).select(own_columns(docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

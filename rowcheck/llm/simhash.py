@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.llm.components import smallest_reachable
+from rowcheck.llm.text import own_columns
 from rowcheck.sources.tables import materialize, read_table, with_row_numbers
 
 SHINGLE_WORDS = 3
@@ -193,7 +194,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = near_groups(own, "row", "text", others=["doc"])
     first = F.min(F.struct(F.col("doc").isNull(), "doc", F.col("id").alias("row")))
     kept = groups.groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias(row))
-    return numbered.join(kept, row, "left_semi").select(docs.columns)
+    return numbered.join(kept, row, "left_semi").select(own_columns(docs))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lower-cases A-Z, keeps 0-9, a-z and everything outside ASCII, and blanks the rest.
@@ -39,6 +39,11 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return name
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of ``df`` whatever their names, dots included, to select them from a frame with more columns."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def document_frequencies(docs: DataFrame, text_col: str, vocabulary: Iterable[bytes]) -> dict[bytes, int]:
     """In how many texts of ``docs`` each word of ``vocabulary`` occurs.
 

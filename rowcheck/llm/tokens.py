@@ -64,7 +64,7 @@ class PrefixCounter:
         merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
         self.ranks = {(raw(a), raw(b)): k for k, (a, b) in enumerate(merges)}
         self.tokens = {raw(t) for t in file["model"]["vocab"] if t not in added}
-        self.longest = max(map(len, self.tokens))
+        self.endings = {token[k:] for token in self.tokens for k in range(len(token))}
         self.follows: dict[tuple[bytes, bytes], bool] = {}
         self.known: dict[str, Sequence[int]] = {}
 
@@ -93,17 +93,20 @@ class PrefixCounter:
         """Token counts of the prefixes of one piece, by their length in bytes."""
         counts = self.known.get(piece)
         if counts is None:
-            raw, tokens, follows = piece.encode(), self.tokens, self.follows
+            raw, tokens, endings, follows = piece.encode(), self.tokens, self.endings, self.follows
             last, found = [b""], [0]
             for end in range(1, len(raw) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = raw[start:end]
+                start, ending_here = end - 1, []
+                while start >= 0 and (token := raw[start:end]) in endings:
                     if token in tokens:
-                        stays = follows.get((last[start], token))
-                        if stays or stays is None and self.may_follow(last[start], token):
-                            last.append(token)
-                            found.append(found[start] + 1)
-                            break
+                        ending_here.append((start, token))
+                    start -= 1
+                for start, token in reversed(ending_here):
+                    stays = follows.get((last[start], token))
+                    if stays or stays is None and self.may_follow(last[start], token):
+                        last.append(token)
+                        found.append(found[start] + 1)
+                        break
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             counts = self.known[piece] = bytes(found) if found[-1] < 256 else found
@@ -153,13 +156,22 @@ class PrefixCounter:
         return counts
 
     def fitting(self, text: str | None, budget: int) -> tuple[int, int]:
-        """Tokens of the text, and how many of its first whole pieces' characters come to ``budget`` tokens at most."""
+        """Tokens of the text, and how many of its first characters to keep so that they come to ``budget`` tokens at most.
+
+        The cut lies between pieces, or inside one that exceeds the budget by itself.
+        """
         pieces, sizes = self.pieces(text or "")
         total = sum(sizes)
         if total <= budget:
             return total, len(text or "")
         fit = int(np.searchsorted(np.cumsum(sizes), budget, "right"))
-        return total, sum(map(len, pieces[:fit]))
+        whole = sum(map(len, pieces[:fit]))
+        if sizes[fit] <= budget:
+            return total, whole
+        piece, spare = pieces[fit], budget - sum(sizes[:fit])
+        ends = np.cumsum([len(letter.encode()) for letter in piece])
+        inside = np.flatnonzero(np.asarray(list(self.of_piece(piece)))[ends] <= spare)
+        return total, whole + (int(inside[-1]) + 1 if len(inside) else 0)
 
 
 @lru_cache(maxsize=1)
@@ -173,7 +185,7 @@ def token_counts(spark: SparkSession, text: Column, tokenizer: str, budget: int)
 
     ``tokenizer`` is the path of a JSON vocabulary file that the driver can
     read; its text is sent to the tasks. ``fits`` ends between pieces, so no word
-    is cut. Missing and empty texts have no tokens.
+    is cut, unless a single one exceeds the budget. Missing and empty texts have no tokens.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())

@@ -31,6 +31,15 @@ def test_counts_and_cuts_of_a_column(spark, texts, path):
         assert count((r.text or "")[: r.c.fits]) <= 5 and (r.c.fits == len(r.text or "") or r.c.n_tokens > 5)
 
 
+def test_a_text_without_a_break_is_cut_inside(path):
+    library, counter = Tokenizer.from_file(path), tokens.PrefixCounter(open(path, encoding="utf-8").read())
+    draw = random.Random(2)
+    for text in ["".join(draw.choices("abcdeé", k=9000)), "one two " + "x" * 90_000, "日本語" * 3000]:
+        total, fits = counter.fitting(text, 1000)
+        count = lambda k: len(library.encode(text[:k], add_special_tokens=False).ids)
+        assert total == count(len(text)) and 990 <= count(fits) <= 1000
+
+
 def test_other_vocabularies_are_refused(path):
     other = os.path.join(os.path.dirname(path), "word_bpe_49k.json")
     with pytest.raises(ValueError):
