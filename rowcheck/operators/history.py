@@ -82,7 +82,9 @@ def publication_history(evaluated: DataFrame, publications: DataFrame) -> DataFr
     published = publications.filter("published_at IS NOT NULL").select("business_date", "published_at").distinct()
     arrivals = with_business_date(evaluated).groupBy("business_date", "ingest_ts").agg(*status_counts())
     nothing = F.lit(0).cast("long")
-    marks = arrivals.select("business_date", F.col("ingest_ts").alias("at"), F.lit(False).alias("is_publication"), "total_events", "invalid_events")
+    marks = arrivals.select(
+        "business_date", F.col("ingest_ts").alias("at"), F.lit(False).alias("is_publication"), "total_events", "invalid_events"
+    )
     marks = marks.union(published.select("business_date", "published_at", F.lit(True), nothing, nothing))
     of_date = Window.partitionBy("business_date").orderBy("at", "is_publication")
     so_far = of_date.rowsBetween(Window.unboundedPreceding, 0)
@@ -125,5 +127,9 @@ def date_completeness(parsed: DataFrame) -> DataFrame:
     dates = counts.groupBy("business_date", "age_days").agg(F.sum("n").alias("arrived_events"))
     complete = F.lit(1.0) / F.coalesce("growth", F.lit(1.0))
     return dates.join(growth, "age_days", "left").select(
-        "business_date", "age_days", "arrived_events", complete.alias("completeness"), (F.col("arrived_events") / complete).alias("expected_events")
+        "business_date",
+        "age_days",
+        "arrived_events",
+        complete.alias("completeness"),
+        (F.col("arrived_events") / complete).alias("expected_events"),
     )

@@ -66,6 +66,6 @@ def quality_shifts(evaluated: DataFrame) -> DataFrame:
             sums = int(own["total_events"].sum()), int(own["invalid_events"].sum())
             rows.append((int(own["store_id"].iloc[0]), own["day"].iloc[0], own["day"].iloc[-1], *sums, mean, before))
             before = mean
-        return pd.DataFrame(rows, columns=[*days.columns[:1], "from_date", "to_date", "total_events", "invalid_events", "mean_rate", "previous_mean_rate"])
+        return pd.DataFrame(rows, columns=[field.split()[0] for field in PERIODS_SCHEMA.split(", ")])
 
     return daily.groupBy("store_id").applyInPandas(periods, PERIODS_SCHEMA)
