@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowcheck.operators import metrics
+from rowcheck.operators import metrics, sketches
 from rowcheck.operators.metrics import rate, with_business_date
-from rowcheck.operators.rules import evaluate_events
+from rowcheck.operators.rules import evaluate_events, with_event_ts
 from rowcheck.plans.common import evaluated_bronze
 from rowcheck.retail import EVENT_FIELDS
 from rowcheck.sources.tables import materialize, new_work_dir, point_table, read_table, run_concurrently, use_utc
@@ -170,20 +170,32 @@ def refresh_daily_summary(spark: SparkSession, summary_path: str, new_evaluated:
 REFRESH_CUTOFF = dt.datetime(2025, 4, 15, tzinfo=dt.timezone.utc)
 
 
-def gold_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily summary from the batches landed before the cutoff, then fold in the later ones."""
+def _before_and_after_cutoff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze as landed before the cutoff, and what landed later or at no known time."""
     use_utc(spark)
     bronze = read_table(spark, data_dir, "pos_events")
-    cutoff = F.lit(REFRESH_CUTOFF.isoformat()).cast("timestamp")
+    early = F.coalesce(F.col("ingest_ts") < F.lit(REFRESH_CUTOFF.isoformat()).cast("timestamp"), F.lit(False))
+    return bronze.filter(early), bronze.filter(~early)
+
+
+def gold_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily summary from the batches landed before the cutoff, then fold in the later ones."""
+    first, later = (evaluate_events(part, F.col("ingest_ts")) for part in _before_and_after_cutoff(spark, data_dir))
     path = os.path.join(new_work_dir(spark, "gold-refresh"), "gold_dq_daily_summary")
-    early = F.coalesce(F.col("ingest_ts") < cutoff, F.lit(False))
-    first = evaluate_events(bronze.filter(early), F.col("ingest_ts"))
     store_daily_summary(first, path)
-    later = evaluate_events(bronze.filter(~early), F.col("ingest_ts"))
     refresh_daily_summary(spark, path, later)
     return read_daily_summary(spark, path)
 
 
+def distinct_txn_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transactions per store and business date, from stored sketches that a refresh merged with later batches."""
+    first, later = map(with_event_ts, _before_and_after_cutoff(spark, data_dir))
+    path = os.path.join(new_work_dir(spark, "txn-sketches"), "txn_sketches")
+    sketches.store_txn_sketches(first, path)
+    sketches.refresh_txn_sketches(later, path)
+    return sketches.distinct_txns(spark, path)
+
+
 EXPORT_SCHEMA = (
     "business_date date, violation_reasons string, violation_count bigint, total_events bigint, "
     "invalid_events bigint, invalid_rate double"

@@ -13,9 +13,11 @@ lacking either is rejected and contributes no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowcheck.sources.tables import materialize
+
 # Header aliases, in order of preference.
 REASON_ALIASES = ["violation_reasons", "rule", "reason"]
 COUNT_ALIASES = ["violation_count", "count", "cnt"]
@@ -33,16 +35,23 @@ def split_fields(line: Column) -> Column:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV export files as (file_name, line_no, line) rows.
 
-    Each file is read whole (exports are small daily files) and split into
-    numbered lines, so that every line keeps its file and position.
+    A large file is read in blocks by several tasks. Lines are numbered within
+    their block first; the lines of a file's earlier blocks are then added. An
+    empty file has no lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    block = ["file_name", "block"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
     )
+    # Stored, so that a line keeps its number.
+    lines = materialize(lines, "export-lines")
+    blocks = lines.groupBy(*block).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*block, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, block).select("file_name", (F.col("id") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def _position(header: Column, name: str) -> Column:

@@ -161,6 +161,27 @@ def test_read_export_files_round_trip(spark, tmp_path):
     ]
 
 
+def test_large_exports_are_numbered_across_blocks(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    files = {"a.csv": [f"{k}," + "x" * (k % 90) for k in range(900)], "b.csv": ["", "one", ""], "c.csv": [], "d.csv": ["ü" * 5000, "last"]}
+    for name, lines in files.items():
+        end = "\r\n" if name == "b.csv" else "\n"
+        (folder / name).write_bytes("".join(line + end for line in lines).encode())
+    sizes = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "10"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 10
+        rows = summary_csv.read_export_lines(spark, str(folder)).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
+    assert got == [(name, k, line) for name, lines in files.items() for k, line in enumerate(lines, 1)]
+
+
 def test_exports_feed_the_digest(spark, sf_small, tmp_path):
     from pyspark.sql import functions as F
 
