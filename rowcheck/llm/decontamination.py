@@ -9,6 +9,7 @@ enough, are the words compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import Broadcast
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.llm.text import document_frequencies, free_name, own_columns, plain_words
-from rowcheck.sources.tables import materialize, read_table
+from rowcheck.sources.tables import materialize, read_table, with_row_numbers
 
 WINDOW_WORDS = 10
 #: Windows that one pass over the documents looks for; more windows take more passes.
@@ -93,16 +94,28 @@ def _search(index: Broadcast, text: Column) -> Column:
     return find.asNondeterministic()(text)  # so that several uses of the result search once
 
 
-def _joined(parts: list[Column]) -> Column:
-    """The results of several passes as one."""
+def _joined(text: Column, matches: Column) -> Column:
+    """The matches of several passes, missing where none found any, as those of one."""
 
     @F.pandas_udf(MATCHES)
-    def join(n_words: pd.Series, starts: pd.Series, ends: pd.Series, items: pd.Series) -> pd.DataFrame:
-        rows = [(n, *merged(list(zip(s, e))), sorted(set(i))) for n, s, e, i in zip(n_words, starts, ends, items)]
+    def join(texts: pd.Series, starts: pd.Series, ends: pd.Series, items: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, s, e, i in zip(texts, starts, ends, items):
+            stretches = [] if s is None else list(zip(s, e))
+            rows.append((len(plain_words(text)), *merged(stretches), [] if i is None else sorted(set(i))))
         return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
-    together = [F.flatten(F.array(*(part[field] for part in parts))) for field in ("starts", "ends", "items")]
-    return join.asNondeterministic()(parts[0].n_words, *together)
+    return join.asNondeterministic()(text, matches.starts, matches.ends, matches["items"])
+
+
+def _shared_index(docs: DataFrame, text_col: str, windows: DataFrame) -> Broadcast:
+    """An index of ``windows`` by the words that are rarest in ``docs``, sent to the tasks."""
+    known: dict[bytes, list[str | None]] = {}
+    for row in windows.toLocalIterator():
+        known.setdefault(bytes(row.window), []).append(row.item)
+    vocabulary = {word for window in known for word in window.split()}
+    frequencies = document_frequencies(docs, text_col, vocabulary) if known else {}
+    return docs.sparkSession.sparkContext.broadcast(WindowIndex(known, frequencies))
 
 
 def with_matches(
@@ -115,24 +128,26 @@ def with_matches(
     empty texts have no words and match nothing, as documents and as items;
     items without an id match but are not named. Repeated items count once.
 
-    Windows are sent to the tasks in passes of bounded size, so a larger
-    benchmark costs more passes over the documents, not more memory.
+    Windows are sent to the tasks in passes of bounded size, and the matches of
+    one pass are stored before the next begins. A larger benchmark therefore
+    costs more passes over the documents, not more memory.
     """
     windows = materialize(item_windows(items, item_col, width=width), "benchmark-windows")
     passes = max(1, -(-windows.count() // WINDOWS_PER_PASS))
-    name, found = free_name(docs, "matches"), docs
-    parts = [free_name(docs, f"{name}_{k}") for k in range(passes)]
-    for k, part in enumerate(parts):
-        known: dict[bytes, list[str | None]] = {}
-        for row in windows.filter(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).toLocalIterator():
-            known.setdefault(bytes(row.window), []).append(row.item)
-        vocabulary = {word for window in known for word in window.split()}
-        frequencies = document_frequencies(docs, text_col, vocabulary) if known else {}
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(known, frequencies))
-        found = found.withColumn(part, _search(index, F.col(text_col)))
+    name, text = free_name(docs, "matches"), F.col(text_col)
     if passes == 1:
-        return found.withColumnRenamed(parts[0], name), name
-    return found.withColumn(name, _joined([F.col(part) for part in parts])).drop(*parts), name
+        return docs.withColumn(name, _search(_shared_index(docs, text_col, windows), text)), name
+    row, docs = with_row_numbers(docs)
+    parts = []
+    for k in range(passes):
+        index = _shared_index(docs, text_col, windows.filter(F.pmod(F.xxhash64("window"), F.lit(passes)) == k))
+        found = docs.select(row, _search(index, text).alias("found")).filter(F.size("found.starts") > 0)
+        parts.append(materialize(found.select(row, "found.starts", "found.ends", "found.items"), "pass-matches"))
+        index.destroy()
+    gathered = [F.flatten(F.collect_list(field)).alias(field) for field in ("starts", "ends", "items")]
+    matches = reduce(DataFrame.union, parts).groupBy(row).agg(*gathered)
+    matches = matches.select(row, F.struct("starts", "ends", "items").alias(name))
+    return docs.join(matches, row, "left").drop(row).withColumn(name, _joined(text, F.col(name))), name
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from rowcheck.llm import decontamination as d
 from rowcheck.llm.text import plain_words
@@ -43,3 +44,17 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert d.without_benchmark(docs, items).count() == 1
     assert d.without_benchmark(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_one_index_is_held_at_a_time(spark, monkeypatch):
+    events, send, drop = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(d, "WINDOWS_PER_PASS", 3)
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *a: events.append("sent") or send(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *a: events.append("dropped") or drop(*a))
+    text = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, text, "x"), (1, text, "x"), (2, None, "y"), (3, "w1 w2", "z")], "doc_id long, text string, starts string")
+    items = spark.createDataFrame([("q", text)], "item_id string, text string")
+    found, name = d.with_matches(docs, items)
+    rows = sorted((r.doc_id, r.starts, *r[name]) for r in found.collect())
+    assert rows == [(1, "x", 20, [0], [20], ["q"])] * 2 + [(2, "y", 0, [], [], []), (3, "z", 2, [], [], [])]
+    assert events == ["sent", "dropped"] * 4
