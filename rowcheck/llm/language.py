@@ -7,7 +7,7 @@ changing the language, then labels spans of one language each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,6 +21,8 @@ from rowcheck.sources.tables import read_table
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
+#: Texts of more words are decoded in stretches of so many, side by side.
+STRETCH_WORDS = 4096
 BUCKETS = 1 << 16
 #: Log chance that a text is forgiven before it counts as foreign to a language: about that of a 40-digit key and more.
 FORGIVEN = 200.0
@@ -149,25 +151,46 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     return LanguageModel(languages, scores, typical, scripts >= 0.01 * scripts.sum(0).clip(1))
 
 
-def decode(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
+def advance(
+    scores: np.ndarray, first: np.ndarray, active: Iterable[int], best: np.ndarray, penalty: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Move all texts on word by word and keep in ``best`` the score of the best path to each language.
+
+    Step t moves the first ``active[t]`` texts, which begin at ``first``. Each yields the words' numbers, the language
+    that leads before them, and for which languages it pays to come from there.
+    """
+    for t, n in enumerate(active):
+        at, now = first[:n] + t, best[:n]
+        leader = now.argmax(1)
+        changed = now[np.arange(n), leader][:, None] - penalty
+        yield at, leader, changed > now
+        now[:] = np.maximum(now, changed) + scores[at]
+
+
+def decode(
+    scores: np.ndarray,
+    per_text: np.ndarray,
+    penalty: float = SWITCH_PENALTY,
+    begin: np.ndarray | None = None,
+    end: np.ndarray | None = None,
+) -> np.ndarray:
     """The language of each word on the best path through each text; a change of language costs ``penalty``.
 
-    All texts advance together, word by word, the longest first.
+    All texts advance together, word by word, the longest first. ``begin`` has what each language is ahead before a
+    text, ``end`` the language in which the text must end, or -1.
     """
     order = np.argsort(-per_text, kind="stable")
     first = (np.cumsum(per_text) - per_text)[order]
     active = np.searchsorted(-per_text[order], -np.arange(per_text.max(initial=0)), "left")
-    best = np.zeros((len(per_text), scores.shape[1]), np.float32)
+    best = np.zeros((len(per_text), scores.shape[1]), np.float32) if begin is None else begin[order]
     from_other = np.zeros(scores.shape, bool)
     other = np.zeros(len(scores), np.int16)
-    for t, n in enumerate(active):
-        at, now = first[:n] + t, best[:n]
-        leader = now.argmax(1)
-        changed = now[np.arange(n), leader][:, None] - penalty
-        other[at], from_other[at] = leader, changed > now
-        now[:] = np.maximum(now, changed) + scores[at]
+    for at, leader, changed in advance(scores, first, active, best, penalty):
+        other[at], from_other[at] = leader, changed
     path = np.zeros(len(scores), np.int16)
     current = best.argmax(1)
+    if end is not None:
+        current = np.where(end[order] < 0, current, end[order])
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         at, now = first[:n] + t, current[:n]
@@ -176,6 +199,50 @@ def decode(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PEN
     return path
 
 
+def ends_of_stretches(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The languages before and at the end of each stretch on the best path through one long text.
+
+    All stretches have the same size but the last, which may be shorter. They are tried side by side from every
+    language; then the best way from stretch to stretch is chosen.
+    """
+    count, langs = len(sizes), scores.shape[1]
+    best = np.tile(only(np.arange(langs), langs), (count, 1))
+    active = langs * (count - (np.arange(sizes[0]) >= sizes[-1]))
+    for _ in advance(scores, np.repeat(np.cumsum(sizes) - sizes, langs), active, best, penalty):
+        pass
+    total, came = np.zeros(langs), np.zeros((count, langs), np.int64)
+    for k, gains in enumerate(best.reshape(count, langs, langs)):
+        ways = total[:, None] + gains
+        came[k], total = ways.argmax(0), ways.max(0)
+    ends = np.zeros(count + 1, np.int64)
+    ends[count] = total.argmax()
+    for k in range(count - 1, -1, -1):
+        ends[k] = came[k, ends[k + 1]]
+    return ends[:-1], ends[1:]
+
+
+def only(languages: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``languages``, a row that rules out all others."""
+    return np.where(languages[:, None] == np.arange(count), 0, -np.inf).astype(np.float32)
+
+
+def best_paths(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
+    """As :func:`decode`, but stretches of long texts advance side by side, so that these take no longer than short ones."""
+    if per_text.max(initial=0) <= STRETCH_WORDS:
+        return decode(scores, per_text, penalty)
+    pieces = np.maximum(1, -(-per_text // STRETCH_WORDS))
+    last = np.cumsum(pieces) - 1
+    sizes = np.full(pieces.sum(), STRETCH_WORDS)
+    sizes[last] = per_text - (pieces - 1) * STRETCH_WORDS
+    begin, end = np.zeros((len(sizes), scores.shape[1]), np.float32), np.full(len(sizes), -1)
+    stops = np.cumsum(per_text)
+    for k in np.flatnonzero(pieces > 1):
+        own = slice(last[k] + 1 - pieces[k], last[k] + 1)
+        before, end[own] = ends_of_stretches(scores[stops[k] - per_text[k] : stops[k]], sizes[own], penalty)
+        begin[own] = only(before, scores.shape[1])
+    return decode(scores, sizes, penalty, begin, end)
+
+
 def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[tuple]:
     """For each text: its main language, the share of its letters in it, its spans' languages and starts, and its fit."""
     if not model.languages:
@@ -188,7 +255,7 @@ def identify(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PEN
     allowed = model.uses_script[words.scripts]
     known = allowed.any(1)
     scores = np.where(allowed, scores, np.where(known, -1e4, 0.0)[:, None]).astype(np.float32)
-    path = decode(scores, words.per_text, penalty)
+    path = best_paths(scores, words.per_text, penalty)
     owner = np.repeat(np.arange(len(texts)), words.per_text)
 
     def per_language(values: np.ndarray) -> np.ndarray:

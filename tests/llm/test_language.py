@@ -26,6 +26,15 @@ def test_decoding_equals_trying_all_paths():
         assert abs(value(best) - value(found[low:high])) < 1e-4
 
 
+@pytest.mark.parametrize("stretch", [1, 4, 7])
+def test_long_texts_in_stretches_have_the_same_best_path(monkeypatch, stretch):
+    monkeypatch.setattr(language, "STRETCH_WORDS", stretch)
+    per_text = np.array([3, 0, 28, 1, 61, 7, 8])
+    for seed in range(30):
+        scores = np.random.default_rng(seed).normal(0, 2, (per_text.sum(), 4)).astype(np.float32)
+        assert (language.best_paths(scores, per_text, 2.5) == language.decode(scores, per_text, 2.5)).all()
+
+
 def test_mixed_text_is_cut_into_spans(model):
     text = f"{ENGLISH}. {GERMAN} {GERMAN}: {GREEK}"
     (main, share, langs, starts, _), = language.identify([text], model)
