@@ -21,8 +21,8 @@ from rowcheck.sources.tables import read_table
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
-#: Texts of more words are decoded in stretches of so many, side by side.
-STRETCH_WORDS = 4096
+#: Texts of more than LONG_WORDS words are decoded in stretches, side by side. For shorter ones that costs more than it saves.
+LONG_WORDS, STRETCH_WORDS = 65_536, 4096
 BUCKETS = 1 << 16
 #: Log chance that a text is forgiven before it counts as foreign to a language: about that of a 40-digit key and more.
 FORGIVEN = 200.0
@@ -228,9 +228,9 @@ def only(languages: np.ndarray, count: int) -> np.ndarray:
 
 def best_paths(scores: np.ndarray, per_text: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """As :func:`decode`, but stretches of long texts advance side by side, so that these take no longer than short ones."""
-    if per_text.max(initial=0) <= STRETCH_WORDS:
+    if per_text.max(initial=0) <= LONG_WORDS:
         return decode(scores, per_text, penalty)
-    pieces = np.maximum(1, -(-per_text // STRETCH_WORDS))
+    pieces = np.where(per_text > LONG_WORDS, -(-per_text // STRETCH_WORDS), 1)
     last = np.cumsum(pieces) - 1
     sizes = np.full(pieces.sum(), STRETCH_WORDS)
     sizes[last] = per_text - (pieces - 1) * STRETCH_WORDS

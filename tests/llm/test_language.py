@@ -29,6 +29,7 @@ def test_decoding_equals_trying_all_paths():
 @pytest.mark.parametrize("stretch", [1, 4, 7])
 def test_long_texts_in_stretches_have_the_same_best_path(monkeypatch, stretch):
     monkeypatch.setattr(language, "STRETCH_WORDS", stretch)
+    monkeypatch.setattr(language, "LONG_WORDS", 7)
     per_text = np.array([3, 0, 28, 1, 61, 7, 8])
     for seed in range(30):
         scores = np.random.default_rng(seed).normal(0, 2, (per_text.sum(), 4)).astype(np.float32)
