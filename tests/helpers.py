@@ -4,6 +4,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import uuid
 
 import duckdb
 
@@ -35,3 +36,16 @@ def rows(records):
 
 def same_multiset(a, b) -> bool:
     return sorted(rows(a), key=repr) == sorted(rows(b), key=repr)
+
+
+def most_tasks(spark, run) -> int:
+    """The largest number of tasks in any stage of the jobs that ``run`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return max(tracker.getStageInfo(s).numTasks for s in stages)
