@@ -42,9 +42,11 @@ def double_scans(bronze: DataFrame, seconds: int = SCAN_SECONDS) -> DataFrame:
     many tasks; only bursts near the end of an hour are then compared with their neighbours.
     """
     keys = ["store_id", "sku", "price"]
-    events = with_event_ts(bronze.groupBy(*EVENT_FIELDS).agg(F.lit(1)).select(*EVENT_FIELDS))
     known = "store_id IS NOT NULL AND sku IS NOT NULL AND event_ts IS NOT NULL AND quantity > 0 AND price IS NOT NULL"
-    scans = events.filter(known).filter(~F.isnan("price")).select(
+    sales = with_event_ts(bronze.select(*EVENT_FIELDS)).filter(known).filter(~F.isnan("price"))
+    # Hardly any event is sent again: aggregating would hold nearly all that a task reads in memory, sorting does not.
+    again = F.lag(F.lit(True), 1, False).over(Window.partitionBy(*EVENT_FIELDS).orderBy("event_ts"))
+    scans = sales.withColumn("again", again).filter("NOT again").select(
         *keys,
         F.col("event_ts").alias("first"),
         F.col("event_ts").alias("last"),

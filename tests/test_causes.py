@@ -86,3 +86,9 @@ def test_store_periods_cover_all_events(spark, sf_small):
     events = evaluated_bronze(spark, sf_small).filter("store_id IS NOT NULL").groupBy("store_id").count().collect()
     assert {(r[0], r[1]) for r in events} == {(r[0], r[1]) for r in periods.groupBy("store_id").agg(F.sum("total_events")).collect()}
     assert periods.filter("previous_mean_rate IS NULL").count() == len(events)
+
+
+def test_scans_are_shuffled_before_copies_are_sought(spark, sf_small):
+    """Nearly all events differ, so aggregating them where they are read would hold them all in memory."""
+    plan = causes.double_scans(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate(")
