@@ -12,6 +12,7 @@ from rowcheck.operators import digest
 from rowcheck.plans import digest as digest_jobs
 from rowcheck.plans import gold
 from rowcheck.sources import summary_csv
+from tests.helpers import most_tasks
 
 
 def lines_df(spark, files: dict[str, str]):
@@ -223,3 +224,12 @@ def test_daily_reports_equal_plain_texts(spark, data_root, folder):
         ]), len(top)
     found = digest_jobs.daily_incident_reports(spark, path, playbooks)
     assert {r.business_date: (r.report, r.reason_lines) for r in found.collect()} == expected
+
+
+def test_short_markdown_texts_are_written_by_many_tasks_and_listed_by_few(spark, tmp_path):
+    path = str(tmp_path / "digests")
+    digests = spark.range(60).selectExpr("CONCAT('f', id) AS file_name", "'business_date: 2025-03-04' AS digest")
+    digest.write_markdown(digests, path)
+    writers = {name.split("-")[1] for _, _, names in os.walk(path) for name in names if name.startswith("part-")}
+    assert len(writers) >= spark.sparkContext.defaultParallelism
+    assert most_tasks(spark, lambda: digest.read_markdown(spark, path)) <= 4 * spark.sparkContext.defaultParallelism < 60
