@@ -46,6 +46,11 @@ def most_tasks(spark, run) -> int:
         run()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    tracker = context.statusTracker()
+    return most_tasks_in_group(spark, group)
+
+
+def most_tasks_in_group(spark, group: str) -> int:
+    """The largest number of tasks in any stage of a job group's jobs; a stream's run id is its group."""
+    tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     return max(tracker.getStageInfo(s).numTasks for s in stages)
